@@ -151,11 +151,13 @@ def read_lines(spark: SparkSession, files: list[CsvFile]) -> DataFrame:
     return lines_of(df)
 
 
-def lines_of(text_df: DataFrame) -> DataFrame:
+def lines_of(text_df: DataFrame, keep: tuple = ()) -> DataFrame:
     """Turn a text-source frame (batch or streaming) into ``line`` + file name."""
     v = F.col("value")
     line = F.when(v.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(v)
-    return text_df.select(line.alias("line"), F.col("_metadata.file_name").alias(FILE_COLUMN))
+    return text_df.select(
+        line.alias("line"), F.col("_metadata.file_name").alias(FILE_COLUMN), *keep
+    )
 
 
 def is_blank(line: Column) -> Column:
@@ -405,12 +407,19 @@ def read_csv_with_schema(
     )
 
 
-def typed_lines(lines: DataFrame, header: str | None, names: list[str], types: list[str],
-                field_options: dict | None = None) -> DataFrame:
+def typed_lines(
+    lines: DataFrame,
+    header: str | None,
+    names: list[str],
+    types: list[str],
+    field_options: dict | None = None,
+    keep: tuple = (),
+) -> DataFrame:
     """Typed rows from a frame of lines (batch or streaming) with one known header."""
-    parsed = split_fields(data_lines(lines, header), len(names), field_options)
+    cols = (FILE_COLUMN, *keep)
+    parsed = split_fields(data_lines(lines, header), len(names), field_options, keep=cols)
     return parsed.select(
-        FILE_COLUMN,
+        *cols,
         *[_cast_declared(F.col(f"_{i}"), t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
     )
 
