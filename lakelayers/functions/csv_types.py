@@ -9,12 +9,13 @@ A column is typed from all of its non-empty values:
 * else ``string``.
 
 A column with no values at all carries no evidence; on its own it is typed
-``string``. The same predicates decide both inference and the later cast, so
-a column typed ``int`` never loses a value when it is cast.
+``string``. The same tests decide both inference and the later cast, so a
+column typed ``int`` never loses a value when it is cast.
 
-All of it is built from Spark SQL expressions, so inference is one ordinary
-aggregation that Spark runs with partial (map-side) aggregation, and the cast
-stays inside whole-stage code generation.
+Everything is a Spark SQL expression: inference is one ordinary aggregation
+(partial aggregation per task, one tiny exchange) and casts stay inside
+whole-stage code generation. Expressions are written as SQL text so that a
+wide table's plan is built in a few calls rather than thousands.
 """
 
 from __future__ import annotations
@@ -28,66 +29,122 @@ DOUBLE = "double"
 TIMESTAMP = "timestamp"
 STRING = "string"
 
-# Order in which a column's values are tested; the first type that every
-# value satisfies wins.
-CANDIDATES = (INT, BIGINT, DOUBLE, TIMESTAMP)
+TYPES = (INT, BIGINT, DOUBLE, TIMESTAMP, STRING)
 
-_NUMERIC_RANK = {INT: 0, BIGINT: 1, DOUBLE: 2}
+# Each non-empty value falls in exactly one class, the narrowest type that
+# holds it. A column's classes are gathered as a bit mask with ``bit_or``, so
+# inference costs one aggregate per column, and masks of tasks or files
+# merge by OR.
+CLASS_BITS = {INT: 1, BIGINT: 2, DOUBLE: 4, TIMESTAMP: 8, STRING: 16}
 
 _DIGITS = r"^[+-]?[0-9]+$"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Every text that reads as a double holds a digit or spells infinity or NaN;
+# testing this first spares the failing parse of ordinary words.
+_MAY_BE_NUMBER = r"(?i)[0-9]|inf|nan"
 
 
-def _as_utc_timestamp(c: Column) -> Column:
-    # The trailing "Z" pins the text to UTC whatever the session time zone is.
-    return F.concat(c, F.lit("Z")).try_cast("timestamp")
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def parses_as(c: Column, type_name: str) -> Column:
-    """True when the text value ``c`` is a valid value of ``type_name``."""
-    if type_name == INT:
-        return c.rlike(_DIGITS) & c.try_cast("int").isNotNull()
-    if type_name == BIGINT:
-        return c.rlike(_DIGITS) & c.try_cast("bigint").isNotNull()
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _is_digits(c: str) -> str:
+    return f"{c} RLIKE {_lit(_DIGITS)}"
+
+
+def _is_timestamp(c: str) -> str:
+    return (
+        f"({c} RLIKE {_lit(_TIMESTAMP_TEXT)} AND "
+        f"try_cast(concat({c}, 'Z') AS TIMESTAMP) IS NOT NULL)"
+    )
+
+
+def _is_double(c: str) -> str:
+    return f"({c} RLIKE {_lit(_MAY_BE_NUMBER)} AND try_cast({c} AS DOUBLE) IS NOT NULL)"
+
+
+def value_class_sql(name: str) -> str:
+    """SQL for the class bit of one text value (0 for NULL)."""
+    c = _ref(name)
+    b = CLASS_BITS
+    return (
+        f"CASE WHEN {c} IS NULL THEN 0 "
+        f"WHEN {_is_digits(c)} THEN CASE WHEN try_cast({c} AS INT) IS NOT NULL THEN {b[INT]} "
+        f"WHEN try_cast({c} AS BIGINT) IS NOT NULL THEN {b[BIGINT]} ELSE {b[DOUBLE]} END "
+        f"WHEN {_is_timestamp(c)} THEN {b[TIMESTAMP]} "
+        f"WHEN {_is_double(c)} THEN {b[DOUBLE]} "
+        f"ELSE {b[STRING]} END"
+    )
+
+
+def value_class(name: str) -> Column:
+    return F.expr(value_class_sql(name))
+
+
+def class_mask(name: str) -> Column:
+    """Aggregate: the OR of the class bits of a text column's values."""
+    return F.expr(f"bit_or({value_class_sql(name)})")
+
+
+def type_from_mask(mask: int) -> str | None:
+    """The column type for a class mask, or None when the column had no values.
+
+    Numbers take the widest numeric class present; timestamps stay
+    timestamps only when nothing else is present; any other mix is text.
+    """
+    if not mask:
+        return None
+    if mask & CLASS_BITS[STRING]:
+        return STRING
+    if mask & CLASS_BITS[TIMESTAMP]:
+        return TIMESTAMP if mask == CLASS_BITS[TIMESTAMP] else STRING
+    for t in (DOUBLE, BIGINT, INT):
+        if mask & CLASS_BITS[t]:
+            return t
+    return STRING
+
+
+def parses_sql(name: str, type_name: str) -> str:
+    """SQL: true when the text value is a valid value of ``type_name``."""
+    c = _ref(name)
+    if type_name in (INT, BIGINT):
+        return f"({_is_digits(c)} AND try_cast({c} AS {type_name.upper()}) IS NOT NULL)"
     if type_name == DOUBLE:
-        return c.try_cast("double").isNotNull()
+        return _is_double(c)
     if type_name == TIMESTAMP:
-        return c.rlike(_TIMESTAMP_TEXT) & _as_utc_timestamp(c).isNotNull()
+        return _is_timestamp(c)
     if type_name == STRING:
-        return c.isNotNull()
+        return f"{c} IS NOT NULL"
     raise ValueError(f"unsupported column type: {type_name}")
 
 
-def cast_text(c: Column, type_name: str) -> Column:
-    """Convert text to ``type_name``; a value that does not parse becomes NULL."""
+def parses_as(name: str, type_name: str) -> Column:
+    return F.expr(parses_sql(name, type_name))
+
+
+def cast_sql(name: str, type_name: str) -> str:
+    """SQL converting text to ``type_name``; a value that does not parse is NULL."""
+    c = _ref(name)
     if type_name == STRING:
         return c
     if type_name == TIMESTAMP:
-        return F.when(parses_as(c, TIMESTAMP), _as_utc_timestamp(c))
+        return (
+            f"CASE WHEN {c} RLIKE {_lit(_TIMESTAMP_TEXT)} "
+            f"THEN try_cast(concat({c}, 'Z') AS TIMESTAMP) END"
+        )
     if type_name in (INT, BIGINT):
-        return F.when(parses_as(c, type_name), c.try_cast(type_name))
+        return f"CASE WHEN {_is_digits(c)} THEN try_cast({c} AS {type_name.upper()}) END"
     if type_name == DOUBLE:
-        return c.try_cast("double")
-    raise ValueError(f"unsupported column type: {type_name}")
-
+        return f"CASE WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} THEN try_cast({c} AS DOUBLE) END"
+    return f"try_cast({c} AS {type_name})"
 
-def evidence_aggregates(c: Column, prefix: str) -> list[Column]:
-    """Aggregates that count, for one text column, the values fitting each type."""
-    out = [F.count(c).alias(f"{prefix}_n")]
-    for t in CANDIDATES:
-        out.append(F.count(F.when(parses_as(c, t), F.lit(1))).alias(f"{prefix}_{t}"))
-    return out
 
-
-def type_from_evidence(counts: dict[str, int]) -> str | None:
-    """The type for one column from its counts, or None when it had no values."""
-    n = counts["n"]
-    if n == 0:
-        return None
-    for t in CANDIDATES:
-        if counts[t] == n:
-            return t
-    return STRING
+def cast_text(name: str, type_name: str) -> Column:
+    return F.expr(cast_sql(name, type_name))
 
 
 def combine(a: str | None, b: str | None) -> str | None:
@@ -95,18 +152,16 @@ def combine(a: str | None, b: str | None) -> str | None:
 
     ``int`` with ``bigint`` gives ``bigint``, any numbers with ``double`` give
     ``double``, and anything else that differs gives ``string``. A column
-    without values (None) takes the other side's type.
+    without values (None) takes the other side's type. This is the type of
+    the OR of the two columns' class masks.
     """
     if a is None:
         return b
-    if b is None or a == b:
+    if b is None:
         return a
-    if a in _NUMERIC_RANK and b in _NUMERIC_RANK:
-        return a if _NUMERIC_RANK[a] > _NUMERIC_RANK[b] else b
-    return STRING
+    return type_from_mask(CLASS_BITS[a] | CLASS_BITS[b])
 
 
 def resolved(t: str | None) -> str:
     """A column that never held a value is read as text."""
     return STRING if t is None else t
-

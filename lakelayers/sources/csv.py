@@ -210,21 +210,31 @@ def _group_by_header(files: list[CsvFile]) -> list[tuple[str | None, list[CsvFil
     return list(groups.items())
 
 
+def _class_masks(fields: DataFrame, width: int, by: tuple = (FILE_COLUMN,)) -> list:
+    """Per group of ``by``: the class mask of every field position and the row count.
+
+    The fields are unpivoted to (position, value) inside the scan's stage, so
+    one classification expression serves every column; partial aggregation
+    then keeps a handful of rows per task before the exchange.
+    """
+    array = "array(" + ", ".join(f"`_{i}`" for i in range(width)) + ")"
+    cells = fields.selectExpr(*[f"`{b}`" for b in by], f"posexplode({array}) AS (_pos, _v)")
+    return (
+        cells.groupBy(*by, "_pos")
+        .agg(csv_types.class_mask("_v").alias("_mask"), F.count(F.lit(1)).alias("_rows"))
+        .collect()
+    )
+
+
 def _evidence(parsed_groups: list[DataFrame], width: int) -> dict[str, dict]:
-    """Per file: row count and, per column position, counts of fitting values."""
+    """Per file: row count and, per column position, the class mask of its values."""
     union = reduce(lambda a, b: a.unionByName(b), parsed_groups)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i in range(width):
-        aggs.extend(csv_types.evidence_aggregates(F.col(f"_{i}"), f"c{i}"))
-    out = {}
-    for row in union.groupBy(FILE_COLUMN).agg(*aggs).collect():
-        d = row.asDict()
-        per_col = []
-        for i in range(width):
-            counts = {"n": d[f"c{i}_n"]}
-            counts.update({t: d[f"c{i}_{t}"] for t in csv_types.CANDIDATES})
-            per_col.append(counts)
-        out[d[FILE_COLUMN]] = {"rows": d["rows"], "columns": per_col}
+    out: dict[str, dict] = {}
+    for row in _class_masks(union, width):
+        ev = out.setdefault(row[FILE_COLUMN], {"rows": 0, "masks": [0] * width})
+        ev["masks"][row["_pos"]] = int(row["_mask"] or 0)
+        if row["_pos"] == 0:
+            ev["rows"] = int(row["_rows"])
     return out
 
 
@@ -282,37 +292,29 @@ def read_csv_files(
 
     rows_per_file = {f.display_name: 0 for f in files}
     file_schemas: dict[str, list[tuple[str, str]]] = {}
-    folder_counts = [
-        {"n": 0, **{t: 0 for t in csv_types.CANDIDATES}} for _ in range(width)
-    ]
-    combined: list[str | None] = [None] * width
+    masks = [0] * width
     for (header, members), names in zip(groups, group_names):
         for f in members:
             ev = evidence.get(f.entry.encoded_name)
             rows_per_file[f.display_name] = ev["rows"] if ev else 0
             schema = []
             for n in names:
-                k = n.lower() if by_name else n
-                i = position[k]
-                counts = ev["columns"][i] if ev else {"n": 0}
-                if ev:
-                    for key, v in counts.items():
-                        folder_counts[i][key] += v
-                t = csv_types.type_from_evidence(counts) if ev else None
-                schema.append((n, csv_types.resolved(t)))
-                combined[i] = csv_types.combine(combined[i], t)
+                i = position[n.lower() if by_name else n]
+                m = ev["masks"][i] if ev else 0
+                masks[i] |= m
+                schema.append((n, csv_types.resolved(csv_types.type_from_mask(m))))
             file_schemas[f.display_name] = schema
 
-    if by_name:
-        types = [csv_types.resolved(t) for t in combined]
-    else:
-        types = [csv_types.resolved(csv_types.type_from_evidence(c)) for c in folder_counts]
+    # Combining per-file types (int with bigint is bigint, numbers with
+    # double are double, anything else mixed is text) equals typing the OR
+    # of their masks, which is also the type over all values together.
+    types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
     columns = [spelled[k] for k in canon]
 
     typed_groups = [
         a.select(
             FILE_COLUMN,
-            *[csv_types.cast_text(F.col(f"_{i}"), t).alias(columns[i]) for i, t in enumerate(types)],
+            *[csv_types.cast_text(f"_{i}", t).alias(columns[i]) for i, t in enumerate(types)],
         )
         for a in aligned
     ]
@@ -394,7 +396,7 @@ def read_csv_with_schema(
         parts.append(
             parsed.select(
                 FILE_COLUMN,
-                *[_cast_declared(F.col(f"_{i}"), t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
+                *[_cast_declared(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
             )
         )
     with_file = reduce(lambda a, b: a.unionByName(b), parts)
@@ -420,15 +422,12 @@ def typed_lines(
     parsed = split_fields(data_lines(lines, header), len(names), field_options, keep=cols)
     return parsed.select(
         *cols,
-        *[_cast_declared(F.col(f"_{i}"), t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
+        *[_cast_declared(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
     )
 
 
-def _cast_declared(c: Column, type_name: str) -> Column:
-    if type_name in (csv_types.INT, csv_types.BIGINT, csv_types.DOUBLE,
-                     csv_types.TIMESTAMP, csv_types.STRING):
-        return csv_types.cast_text(c, type_name)
-    return c.try_cast(type_name)
+def _cast_declared(name: str, type_name: str) -> Column:
+    return csv_types.cast_text(name, type_name)
 
 
 def read_csv_multiline(
@@ -461,17 +460,14 @@ def read_csv_multiline(
         F.col("_metadata.file_name").alias(FILE_COLUMN),
         *[F.col(f"`{n}`").alias(f"_{i}") for i, n in enumerate(names)],
     )
-    aggs = []
-    for i in range(len(names)):
-        aggs.extend(csv_types.evidence_aggregates(F.col(f"_{i}"), f"c{i}"))
-    d = rows.agg(*aggs).collect()[0].asDict()
-    types = []
-    for i in range(len(names)):
-        counts = {"n": d[f"c{i}_n"], **{t: d[f"c{i}_{t}"] for t in csv_types.CANDIDATES}}
-        types.append(csv_types.resolved(csv_types.type_from_evidence(counts)))
+    masks = [0] * len(names)
+    if names:
+        for row in _class_masks(rows, len(names), by=()):
+            masks[row["_pos"]] |= int(row["_mask"] or 0)
+    types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
     with_file = rows.select(
         FILE_COLUMN,
-        *[csv_types.cast_text(F.col(f"_{i}"), t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
+        *[csv_types.cast_text(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
     )
     return CsvRead(
         data=with_file.drop(FILE_COLUMN), with_file=with_file, columns=names, types=types, files=[]
