@@ -210,32 +210,55 @@ def _group_by_header(files: list[CsvFile]) -> list[tuple[str | None, list[CsvFil
     return list(groups.items())
 
 
-def _class_masks(fields: DataFrame, width: int, by: tuple = (FILE_COLUMN,)) -> list:
-    """Per group of ``by``: the class mask of every field position and the row count.
-
-    The fields are unpivoted to (position, value) inside the scan's stage, so
-    one classification expression serves every column; partial aggregation
-    then keeps a handful of rows per task before the exchange.
-    """
+def _cells(fields: DataFrame, width: int, keep: tuple) -> DataFrame:
+    """Fields unpivoted to (``_pos``, ``_v``) inside the scan's stage, so one
+    classification expression serves every column."""
     array = "array(" + ", ".join(f"`_{i}`" for i in range(width)) + ")"
-    cells = fields.selectExpr(*[f"`{b}`" for b in by], f"posexplode({array}) AS (_pos, _v)")
-    return (
-        cells.groupBy(*by, "_pos")
-        .agg(csv_types.class_mask("_v").alias("_mask"), F.count(F.lit(1)).alias("_rows"))
-        .collect()
-    )
+    return fields.selectExpr(*[f"`{k}`" for k in keep], f"posexplode({array}) AS (_pos, _v)")
 
 
-def _evidence(parsed_groups: list[DataFrame], width: int) -> dict[str, dict]:
-    """Per file: row count and, per column position, the class mask of its values."""
-    union = reduce(lambda a, b: a.unionByName(b), parsed_groups)
-    out: dict[str, dict] = {}
-    for row in _class_masks(union, width):
-        ev = out.setdefault(row[FILE_COLUMN], {"rows": 0, "masks": [0] * width})
-        ev["masks"][row["_pos"]] = int(row["_mask"] or 0)
-        if row["_pos"] == 0:
-            ev["rows"] = int(row["_rows"])
-    return out
+def _class_masks(fields: DataFrame, width: int) -> list[int]:
+    """The class mask of every field position over all rows."""
+    masks = [0] * width
+    if width:
+        agg = _cells(fields, width, ()).groupBy("_pos").agg(csv_types.class_mask("_v").alias("_mask"))
+        for row in agg.collect():
+            masks[row["_pos"]] = int(row["_mask"] or 0)
+    return masks
+
+
+def _evidence(groups: list[DataFrame], width: int, per_file: bool) -> tuple[dict, dict]:
+    """Row counts per file, and class masks per file or per header group.
+
+    Returns ``(rows, masks)``: ``rows`` maps a file's encoded name to its data
+    rows; ``masks`` maps a file name (``per_file``) or a group index to the
+    class mask of every canonical position. Partial aggregation leaves a
+    handful of rows per task before the exchange. Without ``per_file`` the
+    result has one row per file plus one per group and column, so a folder
+    of many files does not send files x columns rows to the driver.
+    """
+    tagged = [g.withColumn("_grp", F.lit(k)) for k, g in enumerate(groups)]
+    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    cells = _cells(union, width, (FILE_COLUMN, "_grp"))
+    aggs = [csv_types.class_mask("_v").alias("_mask"), F.count(F.when(F.col("_pos") == 0, 1)).alias("_rows")]
+    if per_file:
+        result = cells.groupBy(FILE_COLUMN, "_grp", "_pos").agg(*aggs).collect()
+    else:
+        result = (
+            cells.groupingSets([[FILE_COLUMN], ["_grp", "_pos"]], FILE_COLUMN, "_grp", "_pos")
+            .agg(*aggs)
+            .collect()
+        )
+    rows: dict[str, int] = {}
+    masks: dict = {}
+    for r in result:
+        if r[FILE_COLUMN] is not None and (per_file or r["_pos"] is None):
+            rows[r[FILE_COLUMN]] = rows.get(r[FILE_COLUMN], 0) + int(r["_rows"])
+        if r["_pos"] is not None:
+            key = r[FILE_COLUMN] if per_file else r["_grp"]
+            m = masks.setdefault(key, [0] * width)
+            m[r["_pos"]] |= int(r["_mask"] or 0)
+    return rows, masks
 
 
 def read_csv_files(
@@ -243,6 +266,7 @@ def read_csv_files(
     files: list[CsvFile],
     by_name: bool = False,
     field_options: dict | None = None,
+    per_file_types: bool = False,
 ) -> CsvRead:
     """Typed read of ``files`` (described with headers), inferring every type.
 
@@ -288,22 +312,23 @@ def read_csv_files(
             slots[position[k]] = F.col(f"_{j}").alias(f"_{position[k]}")
         aligned.append(parsed.select(FILE_COLUMN, *slots))
 
-    evidence = _evidence(aligned, width) if aligned else {}
+    rows, masks_by = _evidence(aligned, width, per_file_types) if aligned else ({}, {})
 
-    rows_per_file = {f.display_name: 0 for f in files}
-    file_schemas: dict[str, list[tuple[str, str]]] = {}
+    rows_per_file = {f.display_name: rows.get(f.entry.encoded_name, 0) for f in files}
+    file_schemas: dict[str, list[tuple[str, str]]] | None = {} if per_file_types else None
     masks = [0] * width
-    for (header, members), names in zip(groups, group_names):
-        for f in members:
-            ev = evidence.get(f.entry.encoded_name)
-            rows_per_file[f.display_name] = ev["rows"] if ev else 0
-            schema = []
-            for n in names:
-                i = position[n.lower() if by_name else n]
-                m = ev["masks"][i] if ev else 0
-                masks[i] |= m
-                schema.append((n, csv_types.resolved(csv_types.type_from_mask(m))))
-            file_schemas[f.display_name] = schema
+    for k, ((header, members), names) in enumerate(zip(groups, group_names)):
+        keys = [f.entry.encoded_name for f in members] if per_file_types else [k]
+        for key in keys:
+            m = masks_by.get(key, [0] * width)
+            masks = [a | b for a, b in zip(masks, m)]
+        if per_file_types:
+            for f in members:
+                m = masks_by.get(f.entry.encoded_name, [0] * width)
+                file_schemas[f.display_name] = [
+                    (n, csv_types.resolved(csv_types.type_from_mask(m[position[n.lower() if by_name else n]])))
+                    for n in names
+                ]
 
     # Combining per-file types (int with bigint is bigint, numbers with
     # double are double, anything else mixed is text) equals typing the OR
@@ -353,10 +378,13 @@ def read_csv_folder(
     pattern: str = DEFAULT_PATTERN,
     name_root: str | None = None,
     field_options: dict | None = None,
+    per_file_types: bool = False,
 ) -> CsvRead:
     """Typed read of every CSV export in ``folder`` (see :func:`read_csv_files`)."""
     files = find_csv_files(spark, folder, pattern=pattern, name_root=name_root)
-    return read_csv_files(spark, files, by_name=by_name, field_options=field_options)
+    return read_csv_files(
+        spark, files, by_name=by_name, field_options=field_options, per_file_types=per_file_types
+    )
 
 
 def read_csv(
@@ -460,10 +488,7 @@ def read_csv_multiline(
         F.col("_metadata.file_name").alias(FILE_COLUMN),
         *[F.col(f"`{n}`").alias(f"_{i}") for i, n in enumerate(names)],
     )
-    masks = [0] * len(names)
-    if names:
-        for row in _class_masks(rows, len(names), by=()):
-            masks[row["_pos"]] |= int(row["_mask"] or 0)
+    masks = _class_masks(rows, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
     with_file = rows.select(
         FILE_COLUMN,

@@ -86,7 +86,7 @@ def test_by_name_widens_and_appends(spark, tmp):
     write(f"{tmp}/d/a.csv", "x,Id\n1,5\n")
     write(f"{tmp}/d/b.csv", "ID,x,extra\n6,abc,2.5\n")
     write(f"{tmp}/d/c.csv", "x\n9999999999\n")
-    read = csv.read_csv_folder(spark, f"{tmp}/d", by_name=True)
+    read = csv.read_csv_folder(spark, f"{tmp}/d", by_name=True, per_file_types=True)
     assert read.columns == ["x", "Id", "extra"]
     assert read.types == ["string", "int", "double"]
     assert sorted(rows(read.data), key=repr) == sorted(
