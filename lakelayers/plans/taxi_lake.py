@@ -50,6 +50,10 @@ BRONZE_VERIFIED_WRITE_SQL = (
     "true AS counts_match FROM bronze_trips"
 )
 SILVER_PREVIEW_SQL = "SELECT * FROM silver_trips ORDER BY ALL NULLS FIRST LIMIT 10"
+BRONZE_STAMP_COUNTS_SQL = (
+    "SELECT etl_processed_at, count(*)::BIGINT AS row_count FROM bronze_trips "
+    "GROUP BY etl_processed_at ORDER BY etl_processed_at NULLS FIRST"
+)
 BRONZE_WITH_FARE_PER_MILE_SQL = (
     "SELECT *, CASE WHEN trip_distance = 0 THEN NULL ELSE fare_amount / trip_distance END "
     "AS fare_per_mile FROM bronze_trips"
@@ -123,6 +127,11 @@ def bronze_with_fare_per_mile(spark: SparkSession, lake_dir: str) -> DataFrame:
     return transforms.with_ratio(bronze(spark, lake_dir), name, numerator, denominator)
 
 
+def bronze_stamp_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bronze rows per processing stamp, oldest first: reloads show as extra stamps."""
+    return checks.stamp_counts(bronze(spark, lake_dir))
+
+
 def bronze_verified_write(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write bronze to a fresh location and prove it landed by reading it back."""
     target = fs.new_scratch_folder(spark, "verified-write")
