@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.operators.transforms import STAMP_COLUMN
-from lakelayers.sources import csv
+from lakelayers.sources import csv, fs
 
 # Files older than this (relative to the newest file seen) are still taken:
 # exports can land weeks after the month they cover.
@@ -63,6 +63,29 @@ def raw_stream(
     return rows.drop(csv.FILE_COLUMN).withColumn(STAMP_COLUMN, F.current_timestamp())
 
 
+def check_landed_headers(
+    spark: SparkSession, source: str, header: str, pattern: str = csv.DEFAULT_PATTERN
+) -> int:
+    """Fail when a landed export's first line differs from ``header``.
+
+    The stream binds fields by position to the declared layout, so a file in
+    another layout would be loaded into the wrong columns. Only line 1 of
+    each file is read (one small read per file). Returns the files checked.
+    """
+    if not fs.exists(spark, source):
+        return 0
+    try:
+        files = csv.find_csv_files(spark, source, pattern=pattern)
+    except FileNotFoundError:
+        return 0
+    for f in files:
+        if f.header is not None and f.header != header:
+            raise ValueError(
+                f"landed file {f.display_name!r} has header {f.header!r}, expected {header!r}"
+            )
+    return len(files)
+
+
 def start_raw_to_bronze(
     spark: SparkSession,
     source: str,
@@ -103,8 +126,17 @@ def run_raw_to_bronze_once(
     schema: T.StructType,
     header: str | None = None,
     max_files_per_trigger: int | None = None,
+    check_headers: bool = True,
 ) -> None:
-    """Load everything landed so far and stop; errors of the stream are raised."""
+    """Load everything landed so far and stop; errors of the stream are raised.
+
+    With ``check_headers`` every landed export's header is compared with the
+    declared one before the run starts, so a file in another layout stops the
+    run instead of being loaded into the wrong columns.
+    """
+    if check_headers:
+        names = [f.name for f in schema.fields]
+        check_landed_headers(spark, source, header if header is not None else ",".join(names))
     q = start_raw_to_bronze(
         spark, source, bronze, checkpoint, schema, header, max_files_per_trigger, available_now=True
     )

@@ -38,3 +38,12 @@ def test_stream_loads_each_file_once_across_restarts(spark, tmp):
     ]
     stamps = {r["k"]: r["t"] for r in out.groupBy("k").agg(F.min("etl_processed_at").alias("t")).collect()}
     assert stamps[1] <= stamps[3] <= stamps[4]
+
+
+def test_stream_refuses_a_file_in_another_layout(spark, tmp):
+    land(tmp, "a.csv", ["1,x"], 1_000_000)
+    write(f"{tmp}/landing/b.csv", "v,k\nx,2\n")
+    import pytest
+
+    with pytest.raises(ValueError, match="b.csv"):
+        ingest.run_raw_to_bronze_once(spark, f"{tmp}/landing", f"{tmp}/bronze", f"{tmp}/ckpt", LAYOUT)
