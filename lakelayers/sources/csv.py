@@ -181,11 +181,21 @@ def split_fields(
     opts.update(field_options or {})
     ddl = ", ".join(f"`_{i}` STRING" for i in range(max(width, 1)))
     parsed = F.from_csv(F.col("line"), ddl, opts).alias("_fields")
-    return lines.select(*keep, parsed).select(
-        *keep, *[F.col(f"_fields._{i}").alias(f"_{i}") for i in range(width)]
+    kept = [_q(k) for k in keep]
+    return lines.select(*keep, parsed).selectExpr(
+        *kept, *[f"_fields._{i} AS _{i}" for i in range(width)]
     )
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _typed_exprs(names: list[str], types: list[str]) -> list[str]:
+    """SQL casting text fields ``_0``, ``_1``, ... to ``types``, named ``names``."""
+    return [f"{csv_types.cast_sql(f'_{i}', t)} AS {_q(n)}" for i, (n, t) in enumerate(zip(names, types))]
+
+
 # ---------------------------------------------------------------------------
 # Typed reads
 
@@ -306,11 +316,11 @@ def read_csv_files(
     for (header, members), names in zip(groups, group_names):
         lines = data_lines(read_lines(spark, members), header)
         parsed = split_fields(lines, len(names), opts)
-        slots = [F.lit(None).cast("string").alias(f"_{i}") for i in range(width)]
+        slots = [f"CAST(NULL AS STRING) AS _{i}" for i in range(width)]
         for j, n in enumerate(names):
             k = n.lower() if by_name else n
-            slots[position[k]] = F.col(f"_{j}").alias(f"_{position[k]}")
-        aligned.append(parsed.select(FILE_COLUMN, *slots))
+            slots[position[k]] = f"_{j} AS _{position[k]}"
+        aligned.append(parsed.selectExpr(_q(FILE_COLUMN), *slots))
 
     rows, masks_by = _evidence(aligned, width, per_file_types) if aligned else ({}, {})
 
@@ -337,10 +347,7 @@ def read_csv_files(
     columns = [spelled[k] for k in canon]
 
     typed_groups = [
-        a.select(
-            FILE_COLUMN,
-            *[csv_types.cast_text(f"_{i}", t).alias(columns[i]) for i, t in enumerate(types)],
-        )
+        a.selectExpr(_q(FILE_COLUMN), *_typed_exprs(columns, types))
         for a in aligned
     ]
     if typed_groups:
@@ -422,10 +429,7 @@ def read_csv_with_schema(
         lines = data_lines(read_lines(spark, members), header)
         parsed = split_fields(lines, len(names), field_options)
         parts.append(
-            parsed.select(
-                FILE_COLUMN,
-                *[_cast_declared(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
-            )
+            parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
         )
     with_file = reduce(lambda a, b: a.unionByName(b), parts)
     return CsvRead(
@@ -448,14 +452,7 @@ def typed_lines(
     """Typed rows from a frame of lines (batch or streaming) with one known header."""
     cols = (FILE_COLUMN, *keep)
     parsed = split_fields(data_lines(lines, header), len(names), field_options, keep=cols)
-    return parsed.select(
-        *cols,
-        *[_cast_declared(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
-    )
-
-
-def _cast_declared(name: str, type_name: str) -> Column:
-    return csv_types.cast_text(name, type_name)
+    return parsed.selectExpr(*[_q(c) for c in cols], *_typed_exprs(names, types))
 
 
 def read_csv_multiline(
@@ -490,10 +487,7 @@ def read_csv_multiline(
     )
     masks = _class_masks(rows, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
-    with_file = rows.select(
-        FILE_COLUMN,
-        *[csv_types.cast_text(f"_{i}", t).alias(n) for i, (n, t) in enumerate(zip(names, types))],
-    )
+    with_file = rows.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
     return CsvRead(
         data=with_file.drop(FILE_COLUMN), with_file=with_file, columns=names, types=types, files=[]
     )
