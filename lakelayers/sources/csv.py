@@ -251,12 +251,15 @@ def _evidence(groups: list[DataFrame], width: int, per_file: bool) -> tuple[dict
     union = reduce(lambda a, b: a.unionByName(b), tagged)
     cells = _cells(union, width, (FILE_COLUMN, "_grp"))
     aggs = [csv_types.class_mask("_v").alias("_mask"), F.count(F.when(F.col("_pos") == 0, 1)).alias("_rows")]
+    # One hash update per field: masks per (file, group, position) first.
+    per_cell = cells.groupBy(FILE_COLUMN, "_grp", "_pos").agg(*aggs)
     if per_file:
-        result = cells.groupBy(FILE_COLUMN, "_grp", "_pos").agg(*aggs).collect()
+        result = per_cell.collect()
     else:
+        # Then, on that small result, counts per file and masks per group.
         result = (
-            cells.groupingSets([[FILE_COLUMN], ["_grp", "_pos"]], FILE_COLUMN, "_grp", "_pos")
-            .agg(*aggs)
+            per_cell.groupingSets([[FILE_COLUMN], ["_grp", "_pos"]], FILE_COLUMN, "_grp", "_pos")
+            .agg(F.bit_or("_mask").alias("_mask"), F.sum("_rows").alias("_rows"))
             .collect()
         )
     rows: dict[str, int] = {}
