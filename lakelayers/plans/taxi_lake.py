@@ -50,6 +50,13 @@ BRONZE_VERIFIED_WRITE_SQL = (
     "true AS counts_match FROM bronze_trips"
 )
 SILVER_PREVIEW_SQL = "SELECT * FROM silver_trips ORDER BY ALL NULLS FIRST LIMIT 10"
+SILVER_SCHEMA_SQL = (
+    "SELECT ordinal_position::INTEGER AS ordinal, column_name, "
+    "CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' "
+    "WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END AS data_type, true AS is_nullable "
+    "FROM information_schema.columns WHERE table_name = 'silver_trips' ORDER BY ordinal_position"
+)
 BRONZE_STAMP_COUNTS_SQL = (
     "SELECT etl_processed_at, count(*)::BIGINT AS row_count FROM bronze_trips "
     "GROUP BY etl_processed_at ORDER BY etl_processed_at NULLS FIRST"
