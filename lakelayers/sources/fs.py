@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Reads of file headers run this many requests at a time; object stores
 # answer many small reads in parallel far faster than one after another.
-HEADER_READ_THREADS = 16
+HEADER_READ_THREADS = 32
 
 
 @dataclasses.dataclass(frozen=True)
@@ -162,6 +162,12 @@ def delete_own(spark: SparkSession, location: str) -> None:
     fs.delete(_path(spark, location), True)
 
 
+def write_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, such as a completion marker."""
+    out = filesystem(spark, location).create(_path(spark, location), True)
+    out.close()
+
+
 def set_modification_time(spark: SparkSession, location: str, epoch_ms: int) -> None:
     filesystem(spark, location).setTimes(_path(spark, location), int(epoch_ms), -1)
 
