@@ -38,9 +38,3 @@ def data_dir():
         pytest.skip("TEST_DATA_DIR is not set")
     return root
 
-
-def write(path, text, newline="\n"):
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8", newline=newline) as f:
-        f.write(text)
-    return path

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import write
+from filetools import write
 from lakelayers.operators import checks
 from lakelayers.sources import lake, parquet
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write
+from filetools import write
 from lakelayers.sources import csv
 
 

@@ -3,7 +3,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import write
+from filetools import write
 from lakelayers.plans.taxi_layouts import header_of
 from lakelayers.sources import parquet
 from lakelayers.streaming import ingest
