@@ -466,20 +466,28 @@ def read_csv_multiline(
 ) -> CsvRead:
     """Read CSV whose quoted values may hold line breaks; types are inferred.
 
-    Spark's CSV source in multi-line mode keeps each quoted record whole (a
-    doubled ``"`` inside quotes is one quote). Records equal to the header
-    are not data. Types follow the same rules as every other read.
+    ``path`` is one file or a folder of exports. Spark's CSV source in
+    multi-line mode keeps each quoted record whole (a doubled ``"`` inside
+    quotes is one quote); whole files are parsed by one task each, since a
+    record may cross any split point. Records equal to the header are not
+    data. Types follow the same rules as every other read.
     """
     opts = dict(DEFAULT_FIELD_OPTIONS)
     opts.update(field_options or {})
-    raw = (
+    reader = (
         spark.read.options(**opts)
         .option("header", True)
         .option("multiLine", True)
         .option("inferSchema", False)
-        .option("pathGlobFilter", pattern)
-        .csv(path)
+        # Every file's header must name the first file's columns in order.
+        .option("enforceSchema", False)
     )
+    try:
+        fs.file_entry(spark, path)
+    except FileNotFoundError:
+        # A folder: read the exports in it, as a folder load does.
+        reader = reader.option("pathGlobFilter", pattern)
+    raw = reader.csv(path)
     names = raw.columns
     is_header = reduce(
         lambda a, b: a & b, [F.col(f"`{n}`").eqNullSafe(F.lit(n)) for n in names], F.lit(True)
