@@ -39,11 +39,15 @@ def raw_stream(
     header: str | None = None,
     max_files_per_trigger: int | None = None,
     pattern: str = csv.DEFAULT_PATTERN,
+    source_options: dict | None = None,
 ) -> DataFrame:
     """Typed, stamped rows of the CSV files landing in ``source``.
 
     ``header`` is the header line of the exports (by default the declared
     names joined by commas); lines equal to it and blank lines are not data.
+    ``source_options`` go to the file source, e.g. ``cleanSource`` and
+    ``sourceArchiveDir`` to move loaded exports away so that a landing
+    folder that grows for years stays cheap to list.
     """
     names = [f.name for f in schema.fields]
     types = [f.dataType.simpleString() for f in schema.fields]
@@ -58,6 +62,8 @@ def raw_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    for key, value in (source_options or {}).items():
+        reader = reader.option(key, value)
     text = reader.load(source)
     rows = csv.typed_lines(csv.lines_of(text), header, names, types)
     return rows.drop(csv.FILE_COLUMN).withColumn(STAMP_COLUMN, F.current_timestamp())
@@ -96,6 +102,7 @@ def start_raw_to_bronze(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    source_options: dict | None = None,
 ) -> StreamingQuery:
     """Start appending newly landed exports in ``source`` to the table at ``bronze``.
 
@@ -104,7 +111,9 @@ def start_raw_to_bronze(
     loads everything that has landed and then stops (a scheduled run);
     otherwise it keeps running, triggering every ``processing_time``.
     """
-    rows = raw_stream(spark, source, schema, header, max_files_per_trigger)
+    rows = raw_stream(
+        spark, source, schema, header, max_files_per_trigger, source_options=source_options
+    )
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
