@@ -12,6 +12,10 @@ Exactly-once across stops and restarts comes from Spark itself:
   ``_spark_metadata`` log, and readers of the table see committed batches
   only, so files of a batch that was cut off never appear.
 
+Read the table by its folder (``spark.read.parquet(bronze)``), not through a
+wildcard over its files: the folder read follows the commit log, a wildcard
+would also pick up files of a cut-off batch.
+
 Each batch's rows carry ``etl_processed_at`` = the batch's start time, which
 Spark records with the batch and reuses if the batch is retried; batches run
 in arrival order, so stamps never decrease from one file to a later one.
