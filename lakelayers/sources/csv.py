@@ -38,10 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions import csv_types
-from lakelayers.sources import fs
+from lakelayers.sources import csv_records, fs
 
 DEFAULT_PATTERN = "*.csv"
-FILE_COLUMN = "_source_file"
+FILE_COLUMN = csv_records.FILE
 
 # Reader settings for fields within one line: comma separated, '"' quotes a
 # field and a doubled '"' inside quotes stands for one quote.
@@ -463,42 +463,29 @@ def read_csv_multiline(
     path: str,
     pattern: str = DEFAULT_PATTERN,
     field_options: dict | None = None,
+    name_root: str | None = None,
 ) -> CsvRead:
     """Read CSV whose quoted values may hold line breaks; types are inferred.
 
-    ``path`` is one file or a folder of exports. Spark's CSV source in
-    multi-line mode keeps each quoted record whole (a doubled ``"`` inside
-    quotes is one quote); whole files are parsed by one task each, since a
-    record may cross any split point. Records equal to the header are not
-    data. Types follow the same rules as every other read.
+    ``path`` is one file or a folder of exports sharing one header. A line
+    break inside quotes belongs to the value and ``""`` inside quotes is one
+    quote. Records are rebuilt across splits (see
+    :mod:`lakelayers.sources.csv_records`), so a large file is still read by
+    many tasks. Blank records and records equal to the header are not data.
+    Types follow the same rules as every other read.
     """
-    opts = dict(DEFAULT_FIELD_OPTIONS)
-    opts.update(field_options or {})
-    reader = (
-        spark.read.options(**opts)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        # Every file's header must name the first file's columns in order.
-        .option("enforceSchema", False)
-    )
     try:
-        fs.file_entry(spark, path)
+        files = csv_file(spark, path, name_root)
     except FileNotFoundError:
-        # A folder: read the exports in it, as a folder load does.
-        reader = reader.option("pathGlobFilter", pattern)
-    raw = reader.csv(path)
-    names = raw.columns
-    is_header = reduce(
-        lambda a, b: a & b, [F.col(f"`{n}`").eqNullSafe(F.lit(n)) for n in names], F.lit(True)
-    )
-    rows = raw.where(~is_header).select(
-        F.col("_metadata.file_name").alias(FILE_COLUMN),
-        *[F.col(f"`{n}`").alias(f"_{i}") for i, n in enumerate(names)],
-    )
-    masks = _class_masks(rows, len(names))
+        files = find_csv_files(spark, path, pattern=pattern, name_root=name_root)
+    check_same_header(files)
+    header = next((f.header for f in files if f.header is not None), None)
+    names = header_names(header, sep=(field_options or {}).get("sep", ","))
+    recs = csv_records.records(spark, [f.entry.location for f in files], [f.entry.size for f in files])
+    parsed = split_fields(data_lines(recs, header), len(names), field_options)
+    masks = _class_masks(parsed, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
-    with_file = rows.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
+    with_file = parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
     return CsvRead(
-        data=with_file.drop(FILE_COLUMN), with_file=with_file, columns=names, types=types, files=[]
+        data=with_file.drop(FILE_COLUMN), with_file=with_file, columns=names, types=types, files=files
     )
