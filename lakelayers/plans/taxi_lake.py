@@ -31,7 +31,7 @@ BRONZE_AT = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 SILVER_AT = _dt.datetime(2024, 1, 2, tzinfo=_dt.timezone.utc)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # jobs below return.
 BRONZE_ROWS_SQL = "SELECT count(*)::BIGINT AS row_count FROM bronze_trips"
 BRONZE_SCAN_SQL = "SELECT * FROM bronze_trips"
