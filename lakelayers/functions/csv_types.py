@@ -108,24 +108,6 @@ def type_from_mask(mask: int) -> str | None:
     return STRING
 
 
-def parses_sql(name: str, type_name: str) -> str:
-    """SQL: true when the text value is a valid value of ``type_name``."""
-    c = _ref(name)
-    if type_name in (INT, BIGINT):
-        return f"({_is_digits(c)} AND try_cast({c} AS {type_name.upper()}) IS NOT NULL)"
-    if type_name == DOUBLE:
-        return _is_double(c)
-    if type_name == TIMESTAMP:
-        return _is_timestamp(c)
-    if type_name == STRING:
-        return f"{c} IS NOT NULL"
-    raise ValueError(f"unsupported column type: {type_name}")
-
-
-def parses_as(name: str, type_name: str) -> Column:
-    return F.expr(parses_sql(name, type_name))
-
-
 def cast_sql(name: str, type_name: str) -> str:
     """SQL converting text to ``type_name``; a value that does not parse is NULL."""
     c = _ref(name)

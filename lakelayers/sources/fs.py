@@ -9,7 +9,6 @@ first-line reads happen on the driver; row data is always read by Spark.
 from __future__ import annotations
 
 import dataclasses
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -198,14 +197,3 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "-" for ch in label)
     return f"{scratch_root(spark)}/{safe}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path_of(location: str) -> str | None:
-    """The plain local path of a ``file:`` or scheme-less location, else None."""
-    if location.startswith("file:"):
-        rest = location[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" not in location:
-        return os.path.abspath(location)
-    return None

@@ -32,10 +32,8 @@ def check_not_own_source(spark: SparkSession, df: DataFrame, location: str) -> N
     table written onto its own source would be destroyed. Checked before
     anything is written.
     """
-    target = fs.qualify(spark, location).rstrip("/")
     for src in df.inputFiles():
-        s = fs.qualify(spark, src).rstrip("/")
-        if s == target or s.startswith(target + "/"):
+        if fs.is_inside(spark, src, location):
             raise ValueError(
                 f"refusing to overwrite {location}: it holds {src}, an input of the table being written"
             )

@@ -85,3 +85,9 @@ def test_s3a_settings_take_keys_from_environment():
     assert "made-up-secret" not in repr(settings)
     with pytest.raises(KeyError):
         lake.s3a_settings("http://store:9000", environ={})
+
+
+def test_apply_settings_sets_hadoop_options(spark):
+    lake.apply_settings(spark, {"spark.hadoop.fs.s3a.connection.timeout": "5000"})
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert conf.get("fs.s3a.connection.timeout") == "5000"
