@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 # answer many small reads in parallel far faster than one after another.
 HEADER_READ_THREADS = 32
 
+# Longest first line read as a header; a file without a line break in its
+# first MiB is not a CSV export.
+MAX_HEADER_BYTES = 1 << 20
+
 
 @dataclasses.dataclass(frozen=True)
 class FileEntry:
@@ -118,9 +122,11 @@ def _read_first_line(spark: SparkSession, location: str) -> str | None:
     try:
         reader = jvm.org.apache.hadoop.util.LineReader(stream, bytearray(b"\n"))
         line = jvm.org.apache.hadoop.io.Text()
-        consumed = reader.readLine(line)
+        consumed = reader.readLine(line, MAX_HEADER_BYTES, MAX_HEADER_BYTES + 1)
         if consumed == 0:
             return None
+        if consumed > MAX_HEADER_BYTES:
+            raise ValueError(f"no line break in the first {MAX_HEADER_BYTES} bytes of {location}")
         text = line.toString()
     finally:
         stream.close()

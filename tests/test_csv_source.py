@@ -120,3 +120,14 @@ def test_empty_file_reports_zero(spark, tmp):
     read = csv.read_csv_folder(spark, f"{tmp}/d")
     assert read.rows_per_file == {"a.csv": 1, "b.csv": 0}
     assert os.path.getsize(f"{tmp}/d/b.csv") == 0
+
+
+def test_header_read_is_bounded(spark, tmp, monkeypatch):
+    from lakelayers.sources import fs
+
+    monkeypatch.setattr(fs, "MAX_HEADER_BYTES", 64)
+    write(f"{tmp}/d/long.csv", "x" * 200)
+    write(f"{tmp}/e/ok.csv", "a,b\n1,2\n")
+    with pytest.raises(ValueError, match="no line break"):
+        csv.find_csv_files(spark, f"{tmp}/d")
+    assert csv.find_csv_files(spark, f"{tmp}/e")[0].header == "a,b"
