@@ -33,6 +33,10 @@ def test_no_csv_is_not_found(spark, tmp):
     write(f"{tmp}/d/notes.txt", "a\n")
     with pytest.raises(FileNotFoundError):
         csv.read_csv_folder(spark, f"{tmp}/d")
+    with pytest.raises(FileNotFoundError):
+        csv.read_csv_with_schema(spark, f"{tmp}/d", "a int")
+    with pytest.raises(FileNotFoundError):
+        csv.read_csv_multiline(spark, f"{tmp}/d")
     with pytest.raises(FileNotFoundError):
         csv.find_csv_files(spark, f"{tmp}/missing")
 
