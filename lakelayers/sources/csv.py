@@ -30,8 +30,8 @@ from __future__ import annotations
 
 import csv as _pycsv
 import dataclasses
-from fnmatch import fnmatchcase
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,16 +95,55 @@ def find_csv_files(
     ``FileNotFoundError`` when there are none. File names are reported
     relative to ``name_root`` when given, else as base names.
     """
-    entries = [
-        e
-        for e in fs.list_files(spark, folder)
-        if fnmatchcase(e.name, pattern) and not e.name.startswith(("_", "."))
-    ]
+    entries = list_exports(spark, folder, pattern)
     if not entries:
         raise FileNotFoundError(f"no file matching {pattern!r} in {folder}")
     return _describe(spark, entries, name_root, with_headers)
 
 
+def list_exports(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> list[fs.FileEntry]:
+    """Files directly in ``folder`` matching ``pattern``, listed by Spark.
+
+    The listing runs through Spark's binary-file source with only path, size
+    and time selected, so no content is read and no per-file call crosses
+    from Python; Spark applies the glob and skips ``_*`` and ``.*`` names and
+    subfolders, exactly as the line reads that follow.
+    """
+    if not fs.exists(spark, folder):
+        raise FileNotFoundError(f"folder not found: {folder}")
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select(
+            "path",
+            "length",
+            F.expr("unix_millis(modificationTime)").alias("modified_ms"),
+            F.col("_metadata.file_name").alias("encoded_name"),
+        )
+    )
+    out = [
+        fs.FileEntry(
+            location=r["path"],
+            name=r["path"].rsplit("/", 1)[-1],
+            encoded_name=r["encoded_name"],
+            size=int(r["length"]),
+            modified_ms=int(r["modified_ms"]),
+        )
+        for r in listing.collect()
+    ]
+    # Zero-byte files yield no row but are still files a load picks up.
+    seen = {e.encoded_name for e in out}
+    base = folder.rstrip("/")
+    for uri in listing.inputFiles():
+        encoded = uri.rsplit("/", 1)[-1]
+        if encoded not in seen:
+            seen.add(encoded)
+            out.append(fs.file_entry(spark, f"{base}/{unquote(encoded)}"))
+    out.sort(key=lambda e: e.name)
+    return out
+
+
 def csv_file(spark: SparkSession, path: str, name_root: str | None = None) -> list[CsvFile]:
     """One named file, described like the files of a folder load."""
     return _describe(spark, [fs.file_entry(spark, path)], name_root, True)

@@ -26,7 +26,6 @@ MAX_HEADER_BYTES = 1 << 20
 class FileEntry:
     """One file found in a folder listing."""
 
-    uri: str  # fully qualified location, URI-encoded
     location: str  # fully qualified location, as a path string (not encoded)
     name: str  # base name, decoded (a space stays a space)
     encoded_name: str  # base name as Spark's ``_metadata.file_name`` shows it
@@ -68,7 +67,6 @@ def _entry(status) -> FileEntry:
     p = status.getPath()
     raw = p.toUri().getRawPath()
     return FileEntry(
-        uri=p.toUri().toString(),
         location=p.toString(),
         name=p.getName(),
         encoded_name=raw.rsplit("/", 1)[-1],
