@@ -52,31 +52,63 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _starts_numeric(c: str) -> str:
+    # First character is a digit, a sign or a dot; byte comparisons only.
+    return (
+        f"(left({c}, 1) BETWEEN '0' AND '9' OR startswith({c}, '-') "
+        f"OR startswith({c}, '+') OR startswith({c}, '.'))"
+    )
+
+
+def _no_fraction(c: str) -> str:
+    # Integer casts fail, at a cost, on text with a fraction or an exponent;
+    # such text goes straight to the double cast.
+    return f"(NOT contains({c}, '.') AND NOT contains({c}, 'e') AND NOT contains({c}, 'E'))"
+
+
+def _timestamp_shaped(c: str) -> str:
+    return f"(length({c}) = 19 AND substring({c}, 5, 1) = '-')"
+
+
 def _is_digits(c: str) -> str:
     return f"{c} RLIKE {_lit(_DIGITS)}"
 
 
 def _is_timestamp(c: str) -> str:
     return (
-        f"({c} RLIKE {_lit(_TIMESTAMP_TEXT)} AND "
+        f"({_timestamp_shaped(c)} AND {c} RLIKE {_lit(_TIMESTAMP_TEXT)} AND "
         f"try_cast(concat({c}, 'Z') AS TIMESTAMP) IS NOT NULL)"
     )
 
 
-def _is_double(c: str) -> str:
-    return f"({c} RLIKE {_lit(_MAY_BE_NUMBER)} AND try_cast({c} AS DOUBLE) IS NOT NULL)"
+def _may_be_number(c: str) -> str:
+    return f"({_starts_numeric(c)} OR {c} RLIKE {_lit(_MAY_BE_NUMBER)})"
 
 
 def value_class_sql(name: str) -> str:
-    """SQL for the class bit of one text value (0 for NULL)."""
+    """SQL for the class bit of one text value (0 for NULL).
+
+    The tests are ordered so that no cast is tried where it would fail by
+    throwing (costly in Spark's checked casts): values starting like a
+    number are tested for the timestamp shape, then for an integer only when
+    they hold no fraction or exponent, then as a double; other text is
+    matched with a regular expression before any number parse.
+    """
     c = _ref(name)
     b = CLASS_BITS
+    integer = (
+        f"CASE WHEN NOT right({c}, 1) BETWEEN '0' AND '9' THEN {b[DOUBLE]} "
+        f"WHEN try_cast({c} AS INT) IS NOT NULL THEN {b[INT]} ELSE {b[BIGINT]} END"
+    )
     return (
         f"CASE WHEN {c} IS NULL THEN 0 "
-        f"WHEN {_is_digits(c)} THEN CASE WHEN try_cast({c} AS INT) IS NOT NULL THEN {b[INT]} "
-        f"WHEN try_cast({c} AS BIGINT) IS NOT NULL THEN {b[BIGINT]} ELSE {b[DOUBLE]} END "
-        f"WHEN {_is_timestamp(c)} THEN {b[TIMESTAMP]} "
-        f"WHEN {_is_double(c)} THEN {b[DOUBLE]} "
+        f"WHEN {_starts_numeric(c)} THEN CASE "
+        f"WHEN {_timestamp_shaped(c)} THEN CASE WHEN {_is_timestamp(c)} THEN {b[TIMESTAMP]} "
+        f"WHEN try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} ELSE {b[STRING]} END "
+        f"WHEN {_no_fraction(c)} AND try_cast({c} AS BIGINT) IS NOT NULL THEN {integer} "
+        f"WHEN try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} "
+        f"ELSE {b[STRING]} END "
+        f"WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} AND try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} "
         f"ELSE {b[STRING]} END"
     )
 
@@ -108,25 +140,37 @@ def type_from_mask(mask: int) -> str | None:
     return STRING
 
 
-def cast_sql(name: str, type_name: str) -> str:
-    """SQL converting text to ``type_name``; a value that does not parse is NULL."""
+def cast_sql(name: str, type_name: str, checked: bool = True) -> str:
+    """SQL converting text to ``type_name``; a value that does not parse is NULL.
+
+    ``checked=False`` is for types inferred from the same values: every value
+    already passed the type's test, so the plain cast is exact. Declared
+    types keep the checks that make a value of another kind NULL without a
+    failing parse.
+    """
     c = _ref(name)
     if type_name == STRING:
         return c
     if type_name == TIMESTAMP:
+        if not checked:
+            return f"try_cast(concat({c}, 'Z') AS TIMESTAMP)"
         return (
-            f"CASE WHEN {c} RLIKE {_lit(_TIMESTAMP_TEXT)} "
+            f"CASE WHEN {_timestamp_shaped(c)} AND {c} RLIKE {_lit(_TIMESTAMP_TEXT)} "
             f"THEN try_cast(concat({c}, 'Z') AS TIMESTAMP) END"
         )
     if type_name in (INT, BIGINT):
+        if not checked:
+            return f"try_cast({c} AS {type_name.upper()})"
         return f"CASE WHEN {_is_digits(c)} THEN try_cast({c} AS {type_name.upper()}) END"
     if type_name == DOUBLE:
-        return f"CASE WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} THEN try_cast({c} AS DOUBLE) END"
+        if not checked:
+            return f"try_cast({c} AS DOUBLE)"
+        return f"CASE WHEN {_may_be_number(c)} THEN try_cast({c} AS DOUBLE) END"
     return f"try_cast({c} AS {type_name})"
 
 
-def cast_text(name: str, type_name: str) -> Column:
-    return F.expr(cast_sql(name, type_name))
+def cast_text(name: str, type_name: str, checked: bool = True) -> Column:
+    return F.expr(cast_sql(name, type_name, checked))
 
 
 def combine(a: str | None, b: str | None) -> str | None:

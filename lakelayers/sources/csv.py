@@ -230,9 +230,16 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _typed_exprs(names: list[str], types: list[str]) -> list[str]:
-    """SQL casting text fields ``_0``, ``_1``, ... to ``types``, named ``names``."""
-    return [f"{csv_types.cast_sql(f'_{i}', t)} AS {_q(n)}" for i, (n, t) in enumerate(zip(names, types))]
+def _typed_exprs(names: list[str], types: list[str], inferred: bool = False) -> list[str]:
+    """SQL casting text fields ``_0``, ``_1``, ... to ``types``, named ``names``.
+
+    ``inferred`` types were learned from these very values, so every value
+    fits and the casts need no checks.
+    """
+    return [
+        f"{csv_types.cast_sql(f'_{i}', t, checked=not inferred)} AS {_q(n)}"
+        for i, (n, t) in enumerate(zip(names, types))
+    ]
 
 
 # ---------------------------------------------------------------------------
@@ -389,7 +396,7 @@ def read_csv_files(
     columns = [spelled[k] for k in canon]
 
     typed_groups = [
-        a.selectExpr(_q(FILE_COLUMN), *_typed_exprs(columns, types))
+        a.selectExpr(_q(FILE_COLUMN), *_typed_exprs(columns, types, inferred=True))
         for a in aligned
     ]
     if typed_groups:
@@ -524,7 +531,7 @@ def read_csv_multiline(
     parsed = split_fields(data_lines(recs, header), len(names), field_options)
     masks = _class_masks(parsed, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]
-    with_file = parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
+    with_file = parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types, inferred=True))
     return CsvRead(
         data=with_file.drop(FILE_COLUMN), with_file=with_file, columns=names, types=types, files=files
     )
