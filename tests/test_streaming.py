@@ -47,3 +47,16 @@ def test_stream_refuses_a_file_in_another_layout(spark, tmp):
 
     with pytest.raises(ValueError, match="b.csv"):
         ingest.run_raw_to_bronze_once(spark, f"{tmp}/landing", f"{tmp}/bronze", f"{tmp}/ckpt", LAYOUT)
+
+
+def test_late_export_with_old_time_is_still_loaded(spark, tmp):
+    bronze, ckpt = f"{tmp}/bronze", f"{tmp}/ckpt"
+    land(tmp, "march.csv", ["1,a"], 1_800_000_000)
+    ingest.run_raw_to_bronze_once(spark, f"{tmp}/landing", bronze, ckpt, LAYOUT)
+    # An export for an earlier month arrives weeks late with its old file time.
+    land(tmp, "january.csv", ["2,b"], 1_795_000_000)
+    ingest.run_raw_to_bronze_once(spark, f"{tmp}/landing", bronze, ckpt, LAYOUT)
+    ingest.run_raw_to_bronze_once(spark, f"{tmp}/landing", bronze, ckpt, LAYOUT)
+    out = {r["k"]: r["etl_processed_at"] for r in parquet.read_parquet(spark, bronze).collect()}
+    assert sorted(out) == [1, 2]
+    assert out[2] >= out[1]
