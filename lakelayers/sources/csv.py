@@ -114,7 +114,7 @@ def list_exports(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTER
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
-        .load(folder)
+        .load(fs.glob_literal(folder))
         .select(
             "path",
             "length",
@@ -186,7 +186,7 @@ def check_same_header(files: list[CsvFile]) -> None:
 
 def read_lines(spark: SparkSession, files: list[CsvFile]) -> DataFrame:
     """All lines of ``files``: ``line`` (text) and the file's encoded base name."""
-    df = spark.read.option("lineSep", "\n").text([f.entry.location for f in files])
+    df = spark.read.option("lineSep", "\n").text([fs.glob_literal(f.entry.location) for f in files])
     return lines_of(df)
 
 

@@ -37,7 +37,7 @@ FILE = "_source_file"
 
 
 def _lines(spark: SparkSession, locations: list[str]) -> DataFrame:
-    text = spark.read.option("lineSep", "\n").text(locations)
+    text = spark.read.option("lineSep", "\n").text([fs.glob_literal(p) for p in locations])
     v = F.col("value")
     line = F.when(v.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(v)
     return text.select(

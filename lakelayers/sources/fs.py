@@ -9,6 +9,7 @@ first-line reads happen on the driver; row data is always read by Spark.
 from __future__ import annotations
 
 import dataclasses
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,15 @@ def filesystem(spark: SparkSession, location: str):
     return _path(spark, location).getFileSystem(conf)
 
 
+def glob_literal(location: str) -> str:
+    """``location`` with glob characters escaped, for readers that expand globs.
+
+    Spark's file sources treat every path as a pattern; a file named
+    ``exports[1].csv`` must be passed as ``exports\\[1\\].csv`` to be read.
+    """
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", location)
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """``location`` as a fully qualified URI string (scheme and authority)."""
     fs = filesystem(spark, location)

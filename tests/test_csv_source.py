@@ -135,3 +135,18 @@ def test_header_read_is_bounded(spark, tmp, monkeypatch):
     with pytest.raises(ValueError, match="no line break"):
         csv.find_csv_files(spark, f"{tmp}/d")
     assert csv.find_csv_files(spark, f"{tmp}/e")[0].header == "a,b"
+
+
+def test_file_names_with_glob_characters(spark, tmp):
+    write(f"{tmp}/d [x]/exp[1].csv", "a,b\n1,2\n")
+    write(f"{tmp}/d [x]/exp{{2}}.csv", "a,b\n3,4\n5,6\n")
+    read = csv.read_csv_folder(spark, f"{tmp}/d [x]")
+    assert sorted(tuple(r) for r in read.data.collect()) == [(1, 2), (3, 4), (5, 6)]
+    assert read.rows_per_file == {"exp[1].csv": 1, "exp{2}.csv": 2}
+    from lakelayers.operators import checks, explore
+
+    counts = {r[0]: r[1] for r in checks.rows_per_file(spark, f"{tmp}/d [x]").collect()}
+    assert counts == {"exp[1].csv": 1, "exp{2}.csv": 2}
+    assert [tuple(r) for r in explore.first_rows(spark, f"{tmp}/d [x]/exp{{2}}.csv", 5).collect()] == [(3, 4), (5, 6)]
+    multi = csv.read_csv_multiline(spark, f"{tmp}/d [x]")
+    assert sorted(tuple(r) for r in multi.data.collect()) == [(1, 2), (3, 4), (5, 6)]
