@@ -3,10 +3,11 @@
 A raw landing folder holds CSV exports with a header line. Reading one works
 on whole lines first and fields second:
 
-1. **Discovery** lists the folder once on the driver (a metadata call) and
-   keeps the files directly in it whose names match ``*.csv`` exactly (case
-   matters) and do not begin with ``_`` or ``.`` -- the files Spark's own file
-   sources would pick. Finding none is a ``FileNotFoundError``.
+1. **Discovery** lists the folder through Spark's binary-file source with
+   only path, size and time selected (no content is read) and keeps the files
+   directly in it whose names match ``*.csv`` exactly (case matters) and do
+   not begin with ``_`` or ``.`` -- the files Spark's own file sources pick.
+   Finding none is a ``FileNotFoundError``.
 2. **Headers** are line 1 of each file. Only those first lines are fetched,
    one small read per file, so checking thousands of files costs no pass over
    their rows.
