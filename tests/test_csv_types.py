@@ -49,3 +49,12 @@ def test_casts_agree_with_classes(spark):
     assert row["a"] == 12 and row["b"] == 2.5 and row["d"] is None
     # The text is read as UTC whatever the session time zone is.
     assert row["epoch"] == 1735787045
+
+
+def test_declared_integer_cast_matches_plain_integers(spark):
+    values = ["7", "-12", "+3", " 5", "5 ", "5.0", ".5", "1e3", "5-5", "+", "-", "NA", "", None, "2147483648"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(ct.cast_text("v", "int")).collect()]
+    assert got == [7, -12, 3, None, None, None, None, None, None, None, None, None, None, None, None]
+    got_big = [r[0] for r in df.select(ct.cast_text("v", "bigint")).collect()]
+    assert got_big[-1] == 2147483648 and got_big[:3] == [7, -12, 3]
