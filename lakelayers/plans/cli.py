@@ -97,9 +97,11 @@ def run(spark: SparkSession, argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    args = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(args)  # usage errors and --help before any session starts
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("lakelayers").getOrCreate()
-    return run(spark, sys.argv[1:] if argv is None else argv)
+    return run(spark, args)
 
 
 if __name__ == "__main__":
