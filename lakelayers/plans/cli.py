@@ -2,7 +2,7 @@
 
 Usage::
 
-    python -m lakelayers.plans.cli raw-to-bronze  --source D --bronze B [--by-name] [--at T]
+    python -m lakelayers.plans.cli raw-to-bronze  --source D --bronze B [--by-name | --layout L] [--at T]
     python -m lakelayers.plans.cli bronze-to-silver --bronze B --silver S [--at T]
     python -m lakelayers.plans.cli full-refresh   --source D --bronze B --silver S
     python -m lakelayers.plans.cli count-rows     --table P
@@ -24,8 +24,12 @@ from pyspark.sql import SparkSession
 
 from lakelayers.operators import checks
 from lakelayers.plans import jobs
+from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, LEGACY_LAYOUT
 from lakelayers.sources import parquet
 
+# Declared layouts a raw load can use instead of inferring types.
+LAYOUTS = {"current": CURRENT_LAYOUT, "legacy": LEGACY_LAYOUT}
+
 
 def _time(text: str | None) -> _dt.datetime | None:
     if not text:
@@ -41,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--source", required=True)
     r.add_argument("--bronze", required=True)
     r.add_argument("--by-name", action="store_true", help="match differing headers by name")
+    r.add_argument(
+        "--layout", choices=sorted(LAYOUTS), help="declare the export layout instead of inferring types"
+    )
     r.add_argument("--at")
     s = sub.add_parser("bronze-to-silver", help="refine bronze into silver")
     s.add_argument("--bronze", required=True)
@@ -64,7 +71,14 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     """Run one command in ``spark``; returns the exit code."""
     args = _parser().parse_args(argv)
     if args.command == "raw-to-bronze":
-        load = jobs.raw_to_bronze(spark, args.source, args.bronze, at=_time(args.at), by_name=args.by_name)
+        load = jobs.raw_to_bronze(
+            spark,
+            args.source,
+            args.bronze,
+            at=_time(args.at),
+            by_name=args.by_name,
+            schema=LAYOUTS.get(args.layout),
+        )
         for row in load.rows_per_file(spark).collect():
             print(f"loaded {row['row_count']} rows from {row['file_name']}")
         print("schema: " + ", ".join(f"{c} {t}" for c, t in zip(load.read.columns, load.read.types)))

@@ -25,3 +25,15 @@ def test_count_rows_entry_point(spark, tmp, capsys):
     spark.range(5).write.parquet(f"{tmp}/t")
     assert count_rows.main([f"{tmp}/t"]) == 0
     assert capsys.readouterr().out.strip() == "5"
+
+
+def test_cli_declared_layout(spark, tmp, capsys):
+    from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, header_of
+
+    row = "1,2025-01-02 03:04:05,2025-01-02 03:10:00,1,2.5,1,N,10,20,1,12.0,0,0.5,2,0,1,15.5,2.5"
+    write(f"{tmp}/raw/y.csv", header_of(CURRENT_LAYOUT) + "\n" + row + "\n")
+    assert cli.run(spark, ["raw-to-bronze", "--source", f"{tmp}/raw", "--bronze", f"{tmp}/b",
+                           "--layout", "current"]) == 0
+    out = parquet.read_parquet(spark, f"{tmp}/b")
+    assert out.schema.fields[:18] == CURRENT_LAYOUT.fields
+    assert out.count() == 1 and "loaded 1 rows from y.csv" in capsys.readouterr().out
