@@ -5,6 +5,7 @@ Usage::
     python -m lakelayers.plans.cli raw-to-bronze  --source D --bronze B [--by-name | --layout L] [--at T]
     python -m lakelayers.plans.cli bronze-to-silver --bronze B --silver S [--at T]
     python -m lakelayers.plans.cli full-refresh   --source D --bronze B --silver S
+    python -m lakelayers.plans.cli stream-to-bronze --source D --bronze B --checkpoint C [--layout L]
     python -m lakelayers.plans.cli count-rows     --table P
     python -m lakelayers.plans.cli verify-write   --target L [--table P]
 
@@ -26,6 +27,7 @@ from lakelayers.operators import checks
 from lakelayers.plans import jobs
 from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, LEGACY_LAYOUT
 from lakelayers.sources import parquet
+from lakelayers.streaming import ingest
 
 # Declared layouts a raw load can use instead of inferring types.
 LAYOUTS = {"current": CURRENT_LAYOUT, "legacy": LEGACY_LAYOUT}
@@ -59,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--silver", required=True)
     f.add_argument("--bronze-at")
     f.add_argument("--silver-at")
+    t = sub.add_parser("stream-to-bronze", help="append newly landed exports to bronze, then stop")
+    t.add_argument("--source", required=True)
+    t.add_argument("--bronze", required=True)
+    t.add_argument("--checkpoint", required=True)
+    t.add_argument("--layout", choices=sorted(LAYOUTS), default="current")
+    t.add_argument("--files-per-batch", type=int)
     c = sub.add_parser("count-rows", help="exact row count of a stored table")
     c.add_argument("--table", required=True)
     v = sub.add_parser("verify-write", help="write a table and read it back")
@@ -95,6 +103,16 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             print(str(e), file=sys.stderr)
             return 1
         print(f"bronze {row['bronze_rows']} rows, silver {row['silver_rows']} rows: counts match")
+    elif args.command == "stream-to-bronze":
+        ingest.run_raw_to_bronze_once(
+            spark,
+            args.source,
+            args.bronze,
+            args.checkpoint,
+            LAYOUTS[args.layout],
+            max_files_per_trigger=args.files_per_batch,
+        )
+        print(f"bronze now holds {checks.count_of(parquet.read_parquet(spark, args.bronze))} rows")
     elif args.command == "count-rows":
         print(checks.count_of(parquet.read_parquet(spark, args.table)))
     elif args.command == "verify-write":

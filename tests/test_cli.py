@@ -37,3 +37,14 @@ def test_cli_declared_layout(spark, tmp, capsys):
     out = parquet.read_parquet(spark, f"{tmp}/b")
     assert out.schema.fields[:18] == CURRENT_LAYOUT.fields
     assert out.count() == 1 and "loaded 1 rows from y.csv" in capsys.readouterr().out
+
+
+def test_cli_stream_runs_are_exactly_once(spark, tmp, capsys):
+    from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, header_of
+
+    row = "1,2025-01-02 03:04:05,2025-01-02 03:10:00,1,2.5,1,N,10,20,1,12.0,0,0.5,2,0,1,15.5,2.5"
+    write(f"{tmp}/land/a.csv", header_of(CURRENT_LAYOUT) + "\n" + row + "\n" + row + "\n")
+    args = ["stream-to-bronze", "--source", f"{tmp}/land", "--bronze", f"{tmp}/b", "--checkpoint", f"{tmp}/c"]
+    assert cli.run(spark, args) == 0
+    assert cli.run(spark, args) == 0
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "bronze now holds 2 rows"
