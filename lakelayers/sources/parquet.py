@@ -8,6 +8,7 @@ filters into the scan. Writes replace the rows and the schema at a location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelayers.sources import fs
 
@@ -48,11 +49,5 @@ def write_parquet(df: DataFrame, location: str, observation=None) -> None:
     """
     spark = df.sparkSession
     check_not_own_source(spark, df, location)
-    out = df.observe(observation, *_count_metric()) if observation is not None else df
+    out = df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation is not None else df
     out.write.mode("overwrite").parquet(location)
-
-
-def _count_metric():
-    from pyspark.sql import functions as F
-
-    return [F.count("*").alias("rows")]
