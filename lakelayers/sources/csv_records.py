@@ -123,7 +123,9 @@ def records(spark: SparkSession, locations: list[str], sizes: list[int]) -> Data
     ).withColumn("_carry", F.last("_last_start", ignorenulls=True).over(prior))
     splits = splits.select(FILE, "_blk", "_p0", "_carry")
     if split_bound(spark, sizes) <= BROADCAST_SPLIT_LIMIT:
-        splits = F.broadcast(splits)
+        # A broadcast gathers the table on the driver anyway; gathering it
+        # once here keeps both uses below from computing it again.
+        splits = F.broadcast(spark.createDataFrame(splits.collect(), splits.schema))
 
     placed = walked.select(FILE, "_blk", "_id", "line", "_q", "_r", "_key_even", "_key_odd").join(
         splits, [FILE, "_blk"]
