@@ -91,3 +91,14 @@ def test_apply_settings_sets_hadoop_options(spark):
     lake.apply_settings(spark, {"spark.hadoop.fs.s3a.connection.timeout": "5000"})
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     assert conf.get("fs.s3a.connection.timeout") == "5000"
+
+
+def test_s3a_fail_fast_settings():
+    # Made-up keys, for the test only.
+    env = {lake.ACCESS_KEY_ENV: "made-up-access", lake.SECRET_KEY_ENV: "made-up-secret"}
+    settings = lake.s3a_settings("http://store:9000", fail_fast=True, environ=env)
+    assert settings["spark.hadoop.fs.s3a.attempts.maximum"] == "1"
+    assert settings["spark.hadoop.fs.s3a.retry.limit"] == "0"
+    assert settings["spark.hadoop.fs.s3a.connection.timeout"] == "5000"
+    assert settings["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+    assert "made-up-access" not in repr(settings)
