@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from lakelayers.llm.texts import map_texts
+from lakelayers.llm.texts import WORD, map_texts, words_of
 
-#: Maps A-Z to a-z, keeps digits, a-z and bytes of longer characters, and turns the rest into spaces.
-FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 SPAN = StructType([StructField("first", IntegerType()), StructField("last", IntegerType())])
 RESULT = [
     StructField("n_words", LongType()),
@@ -23,10 +19,6 @@ RESULT = [
 AUTOMATON_WORDS = 50_000
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(FOLDED).split()
-
-
 class SuffixAutomaton:
     """All runs of words of several items, and the items that hold each window.
 

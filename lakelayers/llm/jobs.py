@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import decontamination, packing, simhash
+from lakelayers.llm import decontamination, language, licenses, packing, repeats, simhash, toxicity
+from lakelayers.llm.texts import fold
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,3 +46,39 @@ def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four folds in five."""
+    docs, labels = documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    sample = toxicity.labelled_sample(docs, labels.where(fold("doc_id") != 0), "doc_id", "text", "toxic")
+    found = toxicity.score(docs, "doc_id", "text", toxicity.train(sample))
+    return found.select(
+        "doc_id",
+        (fold("doc_id") == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, learned from four folds in five."""
+    docs = documents(spark, tables)
+    network = language.train(language.labelled_sample(docs.where(fold("doc_id") != 0), "text", "lang"))
+    found = language.predict(docs, "doc_id", "text", network)
+    return found.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence notices in the documents, one row for each line that is one."""
+    return licenses.find_notices(documents(spark, tables), "doc_id", "text")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the bytes of passages that occur again; what is left as a digest."""
+    found = repeats.remove_repeats(documents(spark, tables), "doc_id", "text", length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed")
+    return found.select(
+        "doc_id", "n_bytes", removed, F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

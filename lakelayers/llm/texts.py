@@ -6,6 +6,7 @@ of a few megabytes first, so memory does not depend on how long texts are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,14 @@ from lakelayers.sources import fs
 
 SLICE_BYTES = 4 << 20
 TEXT = "text to analyse"
+#: Maps A-Z to a-z, keeps digits, a-z and bytes of longer characters, and turns the rest into spaces.
+FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The matches of ``WORD`` in a text, in lower case."""
+    return text.translate(FOLDED).split()
 
 
 def fold(id_column: str, folds: int = 5) -> Column:
@@ -75,6 +84,19 @@ def map_texts(
     return docs.select(*kept, F.col(text_column).alias(TEXT), *inputs).mapInArrow(run, schema)
 
 
+def sampled(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, or all where there are fewer.
+
+    Rows are chosen by a hash of their values, so a rerun picks the same ones.
+    Rows without a label are left out.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    counts = rows.groupBy(label).count()
+    share = F.broadcast(counts.select(F.col(label).alias("of label"), (per_label / F.col("count")).alias("share")))
+    place = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) / (1 << 20)
+    return rows.join(share, F.col(label) == F.col("of label")).where(place < F.col("share")).select(*rows.columns)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the shared checkpoint folder.
 
