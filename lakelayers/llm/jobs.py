@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import decontamination, language, licenses, packing, repeats, simhash, toxicity
+from lakelayers.llm import decontamination, language, licenses, packing, pitman_yor, repeats, simhash, toxicity
 from lakelayers.llm.texts import fold
 
 
@@ -82,3 +82,19 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed, F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log10 probability, by a model of four folds in five."""
+    docs = documents(spark, tables)
+    model, seating = pitman_yor.train(docs.where(fold("doc_id") != 1), "text")
+    found = pitman_yor.score(docs, "doc_id", "text", model, seating)
+    return found.select(
+        "doc_id",
+        (fold("doc_id") == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

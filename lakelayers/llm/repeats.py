@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from lakelayers.llm.texts import TEXT, as_bytes, map_texts, slices, stored
+from lakelayers.llm.texts import TEXT, as_bytes, map_texts, slices, written
 
 GRAM = 32
 SHALLOW = 32
@@ -39,39 +39,45 @@ def sliding(values, width: int, best):
     return best(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def anchors_of(text: bytes, length: int):
-    """Places of a text's anchors, and the hashes of the ``GRAM`` bytes there.
+def anchors_of(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each anchor's hash and place, and the first and last passage that it stands for.
 
-    Every ``length`` bytes in a row hold one, chosen by these bytes alone.
+    A passage is known by its start. Of all places where ``GRAM`` bytes fit in,
+    its anchor has the smallest hash, then the first place; so equal passages
+    have equal anchors, whatever surrounds them.
     """
     import numpy as np
 
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return
     count = len(text) - GRAM + 1
     words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
     hashes = np.zeros(count, np.uint64)
-    for part, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)):
-        hashes += words[8 * part : 8 * part + count] * np.uint64(factor)
-        hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xFF51AFD7ED558CCD)
-    hashes ^= hashes >> np.uint64(33)
+    for start in range(0, GRAM, 8):
+        hashes = (hashes ^ words[start : start + count]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
     width = length - GRAM + 1
-    smallest = np.zeros(count + width - 1, np.uint64)
-    smallest[width - 1 : count] = sliding(hashes, width, np.minimum)
-    places = np.flatnonzero(sliding(smallest, width, np.maximum) == hashes)
-    return places, hashes[places]
+    least = sliding(hashes, width, np.minimum)
+    turns = np.flatnonzero(least[1:] != least[:-1]) + 1
+    firsts, lasts = np.r_[0, turns], np.r_[turns, len(least)] - 1
+    # Where hashes recur, as in a repeated word, passages of one smallest hash have several anchors.
+    for first, last, smallest in zip(firsts.tolist(), lasts.tolist(), least[firsts], strict=True):
+        places = np.flatnonzero(hashes[first : last + width] == smallest) + first
+        for place in places.tolist():
+            if first <= last:
+                yield int(smallest), place, first, min(last, place)
+                first = max(first, place + 1)
 
 
 def find_anchors(texts: DataFrame, length: int) -> DataFrame:
     """The document, ``place`` and ``gram`` (a hash of its first bytes) of every anchor.
 
-    Passages through an anchor hold up to ``before`` bytes ahead of it and
-    ``after`` from it on; ``around`` is a hash of them all.
+    Its passages start up to ``most`` bytes before it, the last one ``least``
+    bytes before it; ``around`` is a hash of all their bytes.
     """
-    numbers = [StructField(n, LongType()) for n in ("row mark", "place", "gram", "around")]
-    sizes = [StructField(n, IntegerType()) for n in ("before", "after")]
-    schema = StructType([texts.schema["row id"], *numbers, *sizes])
+    longs = [StructField(n, LongType()) for n in ("place", "gram", "around")]
+    ints = [StructField(n, IntegerType()) for n in ("most", "least")]
+    schema = StructType([texts.schema[c] for c in DOCUMENT] + longs + ints)
 
     def run(batches):
         import numpy as np
@@ -79,24 +85,18 @@ def find_anchors(texts: DataFrame, length: int) -> DataFrame:
         from xxhash import xxh3_64_intdigest
 
         for part in slices(batches):
-            rows, places, grams, around, before, after = [], [], [], [], [], []
-            for row, text in enumerate(as_bytes(part.column(2))):
-                at, hashes = anchors_of(text, length)
-                ahead = np.minimum(at, length - GRAM)
-                rows.append(np.full(len(at), row))
-                places.append(at)
-                grams.append(hashes)
-                before.append(ahead)
-                after.append(np.minimum(len(text) - at, length))
-                around += [xxh3_64_intdigest(text[p - n : p + length], n) for p, n in zip(at.tolist(), ahead.tolist(), strict=True)]
-            taken = pa.array(np.concatenate(rows))
-            longs = [np.concatenate(places), np.concatenate(grams).view(np.int64), np.array(around, np.uint64).view(np.int64)]
-            ints = [np.concatenate(x).astype(np.int32) for x in (before, after)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(taken), part.column(1).take(taken), *map(pa.array, longs + ints)], names=schema.names
-            )
-
-    return texts.mapInArrow(run, schema)
+            found = [
+                (row, place, gram, xxh3_64_intdigest(text[first : last + length], place - first), place - first, place - last)
+                for row, text in enumerate(as_bytes(part.column(2)))
+                for gram, place, first, last in anchors_of(text, length)
+            ]
+            rows, places, grams, around, most, least = zip(*found, strict=True) if found else [[]] * 6
+            taken = pa.array(rows, pa.int64())
+            hashes = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (grams, around)]
+            columns = [part.column(0).take(taken), part.column(1).take(taken), pa.array(places, pa.int64()), *hashes]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(x, pa.int32()) for x in (most, least)], names=schema.names)
+
+    return texts.select(*DOCUMENT, TEXT).mapInArrow(run, schema)
 
 
 def remove_repeats(
@@ -112,15 +112,15 @@ def remove_repeats(
     an id each keep their own text; equal rows repeat each other's passages.
     """
     keep = keep or [id_column]
-    document = [F.col(id_column).alias("row id"), F.xxhash64(text_column).alias("row mark")]
-    texts = docs.select(*document, F.col(text_column).alias(TEXT))
-    anchors = find_anchors(texts, length)
+    document = [F.col(id_column).alias("row id"), F.hash(text_column).alias("row mark")]
+    rows = docs.select(*dict.fromkeys([*keep, text_column]), *document)
+    anchors = find_anchors(rows.withColumnRenamed(text_column, TEXT), length)
     repeated = anchors.groupBy("gram").count().where("count > 1").select("gram")
-    live = stored(anchors.join(repeated, "gram"))
+    live = written(anchors.join(repeated, "gram"))
     start, end = F.col("place") - F.col("most"), F.col("place") - F.col("least") + length
-    spans = live.join(repeated_around(texts, live, length), ["gram", "around"])
+    spans = live.drop("most", "least").join(repeated_around(rows, text_column, live, length), ["gram", "around"])
     spans = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("found spans"))
-    rows = docs.select(*dict.fromkeys([*keep, text_column]), *document).join(spans, DOCUMENT, "left")
+    rows = rows.join(spans, DOCUMENT, "left")
 
     def make():
         def analyse(texts, found):
@@ -149,25 +149,28 @@ def without(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def repeated_around(texts: DataFrame, live: DataFrame, length: int) -> DataFrame:
-    """Of the repeated passages through an anchor, the first and the last.
+def repeated_around(rows: DataFrame, text_column: str, live: DataFrame, length: int) -> DataFrame:
+    """Of an anchor's repeated passages, the first and the last.
 
     By ``gram`` and ``around``: ``most`` and ``least`` are the bytes between a
-    passage's start and the anchor. All passages through an anchor overlap, so
+    passage's start and the anchor. All passages of an anchor overlap there, so
     these two bound what is repeated. Anchors without any are left out.
+
+    The texts are joined with what is asked of them just as they are with the
+    final spans, so that Spark shuffles them once for both.
     """
     one = F.min_by(F.struct(*DOCUMENT, "place"), F.struct("row mark", "place")).alias("one")
-    kinds = live.groupBy("gram", "around", "before", "after").agg(F.count("*").alias("copies"), one)
-    kinds = stored(kinds)
-    whole = kinds.where("copies > 1").select(
-        "gram", "around", F.col("before").alias("most"), F.greatest(F.lit(0), length - F.col("after")).alias("least")
-    )
+    kinds = written(live.groupBy("gram", "around", "most", "least").agg(F.count("*").alias("copies"), one))
+    whole = kinds.where("copies > 1").select("gram", "around", "most", "least")
     groups = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    asked = kinds.join(groups, "gram").select("one.*", "gram", "around", "kinds")
-    by_text = asked.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("place", "gram", "around", "kinds")).alias("anchors"))
-    contexts = stored(read_contexts(texts.join(by_text, DOCUMENT), length))
-    usual, large = contexts.where(F.col("kinds") <= GROUP_CONTEXTS), contexts.where(F.col("kinds") > GROUP_CONTEXTS)
-    found = whole.union(compare_sorted(usual, length)).union(compare_passages(large, length))
+    asked = kinds.join(groups, "gram").select("one.*", "gram", "around", "most", "least", "kinds")
+    anchor = F.struct("place", "gram", "around", "most", "least", "kinds")
+    by_text = asked.groupBy(*DOCUMENT).agg(F.collect_set(anchor).alias("anchors"))
+    contexts = read_contexts(rows.join(by_text, DOCUMENT, "left"), text_column, length)
+    large = F.col("kinds") > GROUP_CONTEXTS
+    found = whole.union(compare_sorted(contexts.where(~large), length))
+    if not groups.where(large).isEmpty():
+        found = found.union(compare_passages(contexts.where(large), length))
     return found.groupBy("gram", "around").agg(F.max("most").alias("most"), F.min("least").alias("least"))
 
 
@@ -179,24 +182,25 @@ FOUND = StructType(
 )
 
 
-def read_contexts(asked: DataFrame, length: int) -> DataFrame:
-    """The bytes before (``ahead``) and from (``behind``) each asked anchor on."""
+def read_contexts(asked: DataFrame, text_column: str, length: int) -> DataFrame:
+    """The bytes of each asked anchor's passages before it (``ahead``) and from it on (``behind``)."""
 
     def run(batches):
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
         schema = to_arrow_schema(CONTEXT)
-        for part in slices(batches):
-            rows = [
-                (a["gram"], a["around"], a["kinds"], text[max(0, a["place"] - length + GRAM) : a["place"]], text[a["place"] : a["place"] + length])
-                for text, anchors in zip(as_bytes(part.column(0)), part.column(1).to_pylist(), strict=True)
-                for a in anchors
-            ]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-
-    return asked.select(TEXT, "anchors").mapInArrow(run, CONTEXT)
+        for batch in batches:
+            some = batch.filter(batch.column("anchors").is_valid())
+            for part in slices([some]):
+                rows = [
+                    (a["gram"], a["around"], a["kinds"], text[a["place"] - a["most"] : a["place"]], text[a["place"] : a["place"] - a["least"] + length])
+                    for text, anchors in zip(as_bytes(part.column(text_column)), part.column("anchors").to_pylist(), strict=True)
+                    for a in anchors
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+    return asked.mapInArrow(run, CONTEXT)
 
 
 def compare_sorted(contexts: DataFrame, length: int) -> DataFrame:

@@ -108,3 +108,16 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(fs.scratch_root(df.sparkSession))
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, but as compressed Parquet, for many rows.
+
+    The files go when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    folder = fs.new_scratch_folder(spark, "text-step")
+    df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.parquet(folder)
