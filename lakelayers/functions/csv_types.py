@@ -81,6 +81,11 @@ def _is_timestamp(c: str) -> str:
     )
 
 
+def _as_double(c: str) -> str:
+    """SQL for text as a double. Spark also reads ``12D`` and ``14F`` as numbers; these are codes."""
+    return f"CASE WHEN NOT {c} RLIKE '[0-9.][dDfF][\\\\x00-\\\\x20]*$' THEN try_cast({c} AS DOUBLE) END"
+
+
 def value_class_sql(name: str) -> str:
     """SQL for the class bit of one text value (0 for NULL).
 
@@ -100,11 +105,11 @@ def value_class_sql(name: str) -> str:
         f"CASE WHEN {c} IS NULL THEN 0 "
         f"WHEN {_starts_numeric(c)} THEN CASE "
         f"WHEN {_timestamp_shaped(c)} THEN CASE WHEN {_is_timestamp(c)} THEN {b[TIMESTAMP]} "
-        f"WHEN try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} ELSE {b[STRING]} END "
+        f"WHEN {_as_double(c)} IS NOT NULL THEN {b[DOUBLE]} ELSE {b[STRING]} END "
         f"WHEN {_no_fraction(c)} AND try_cast({c} AS BIGINT) IS NOT NULL THEN {integer} "
-        f"WHEN try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} "
+        f"WHEN {_as_double(c)} IS NOT NULL THEN {b[DOUBLE]} "
         f"ELSE {b[STRING]} END "
-        f"WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} AND try_cast({c} AS DOUBLE) IS NOT NULL THEN {b[DOUBLE]} "
+        f"WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} AND {_as_double(c)} IS NOT NULL THEN {b[DOUBLE]} "
         f"ELSE {b[STRING]} END"
     )
 
@@ -161,7 +166,7 @@ def cast_sql(name: str, type_name: str, checked: bool = True) -> str:
     if type_name == DOUBLE:
         if not checked:
             return f"try_cast({c} AS DOUBLE)"
-        return f"CASE WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} THEN try_cast({c} AS DOUBLE) END"
+        return f"CASE WHEN {c} RLIKE {_lit(_MAY_BE_NUMBER)} THEN {_as_double(c)} END"
     return f"try_cast({c} AS {type_name})"
 
 

@@ -62,23 +62,24 @@ def header_names(header: str | None, sep: str = ",", quote: str = '"') -> list[s
     """Column names from a header line.
 
     An empty name becomes ``_c<index>`` and names repeated without regard to
-    case get their index appended (``a,A,,b`` gives ``a0, A1, _c2, b``).
+    case get their index appended (``a,A,,b`` gives ``a0, A1, _c2, b``), and
+    underscores if another column has that name already.
     """
     if header is None:
         return []
     fields = next(_pycsv.reader([header], delimiter=sep, quotechar=quote, doublequote=True))
     if not fields:
         fields = [""]
-    lowered = [f.lower() for f in fields if f]
-    repeated = {f for f in lowered if lowered.count(f) > 1}
+    lowered = [f.lower() for f in fields]
+    kept = {f for f in lowered if f and lowered.count(f) == 1}
     names = []
     for i, f in enumerate(fields):
-        if not f:
-            names.append(f"_c{i}")
-        elif f.lower() in repeated:
-            names.append(f"{f}{i}")
-        else:
-            names.append(f)
+        if f.lower() not in kept:
+            f = f"{f}{i}" if f else f"_c{i}"
+            while f.lower() in kept:
+                f += "_"
+            kept.add(f.lower())
+        names.append(f)
     return names
 
 
@@ -123,6 +124,8 @@ def list_exports(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTER
             F.col("_metadata.file_name").alias("encoded_name"),
         )
     )
+    # Spark also lists subfolders named key=value, as partitions.
+    own = fs.qualified_location(spark, folder).rstrip("/")
     out = [
         fs.FileEntry(
             location=r["path"],
@@ -132,13 +135,14 @@ def list_exports(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTER
             modified_ms=int(r["modified_ms"]),
         )
         for r in listing.collect()
+        if r["path"].rsplit("/", 1)[0] == own
     ]
     # Zero-byte files yield no row but are still files a load picks up.
     seen = {e.encoded_name for e in out}
     base = folder.rstrip("/")
     for uri in listing.inputFiles():
         encoded = uri.rsplit("/", 1)[-1]
-        if encoded not in seen:
+        if encoded not in seen and fs.plain_location(uri.rsplit("/", 1)[0]) == fs.one_slash(own):
             seen.add(encoded)
             out.append(fs.file_entry(spark, f"{base}/{unquote(encoded)}"))
     out.sort(key=lambda e: e.name)
@@ -528,7 +532,7 @@ def read_csv_multiline(
     check_same_header(files)
     header = next((f.header for f in files if f.header is not None), None)
     names = header_names(header, sep=(field_options or {}).get("sep", ","))
-    recs = csv_records.records(spark, [f.entry.location for f in files], [f.entry.size for f in files])
+    recs = csv_records.records(spark, [f.entry.location for f in files])
     parsed = split_fields(data_lines(recs, header), len(names), field_options)
     masks = _class_masks(parsed, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]

@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from lakelayers.sources import fs
 
-# Largest per-split table (one row per input split) sent whole to each task.
-BROADCAST_SPLIT_LIMIT = 2_000_000
 
 FILE = "_source_file"
 
@@ -48,29 +46,6 @@ def _lines(spark: SparkSession, locations: list[str]) -> DataFrame:
     ).withColumn("_q", F.expr("(length(line) - length(replace(line, '\"', ''))) % 2"))
 
 
-def split_bound(spark: SparkSession, sizes: list[int]) -> int:
-    """An upper bound on the input splits Spark makes for files of ``sizes`` bytes.
-
-    Follows the file sources' rule: splits of at most
-    ``min(maxPartitionBytes, max(openCostInBytes, total / parallelism))``.
-    """
-    conf = spark.conf
-    max_bytes = _bytes(conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    open_cost = _bytes(conf.get("spark.sql.files.openCostInBytes", "4m"))
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    total = sum(sizes) + open_cost * len(sizes)
-    split = max(1, min(max_bytes, max(open_cost, total // parallelism)))
-    return sum(-(-max(size, 1) // split) for size in sizes)
-
-
-def _bytes(text: str) -> int:
-    t = str(text).strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
 def walk_lines(spark: SparkSession, locations: list[str]) -> str:
     """Tag every line with where its record starts, for either quote parity at
     its split's start, and write the result once; returns its location.
@@ -103,10 +78,9 @@ def walk_lines(spark: SparkSession, locations: list[str]) -> str:
     return target
 
 
-def records(spark: SparkSession, locations: list[str], sizes: list[int]) -> DataFrame:
+def records(spark: SparkSession, locations: list[str]) -> DataFrame:
     """One row per CSV record of the files: ``_source_file`` and ``line`` (the record text).
 
-    ``sizes`` are the files' sizes in bytes (they bound the per-split table).
     Record text joins its physical lines with ``\\n``; a ``\\r`` before a line
     break is dropped. Records are not filtered (blank and header records stay).
     """
@@ -122,10 +96,6 @@ def records(spark: SparkSession, locations: list[str], sizes: list[int]) -> Data
         "_last_start", F.when(F.col("_p0") == 0, F.col("_last_even")).otherwise(F.col("_last_odd"))
     ).withColumn("_carry", F.last("_last_start", ignorenulls=True).over(prior))
     splits = splits.select(FILE, "_blk", "_p0", "_carry")
-    if split_bound(spark, sizes) <= BROADCAST_SPLIT_LIMIT:
-        # A broadcast gathers the table on the driver anyway; gathering it
-        # once here keeps both uses below from computing it again.
-        splits = F.broadcast(spark.createDataFrame(splits.collect(), splits.schema))
 
     placed = walked.select(FILE, "_blk", "_id", "line", "_q", "_r", "_key_even", "_key_odd").join(
         splits, [FILE, "_blk"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -138,7 +139,8 @@ def _read_first_line(spark: SparkSession, location: str) -> str | None:
         text = line.toString()
     finally:
         stream.close()
-    return text[:-1] if text.endswith("\r") else text
+    # A byte-order mark at the start of a file is no text; Spark's reader drops it too.
+    return text.removeprefix("\ufeff").removesuffix("\r")
 
 
 def read_first_lines(spark: SparkSession, locations: list[str]) -> list[str | None]:
@@ -152,11 +154,23 @@ def read_first_lines(spark: SparkSession, locations: list[str]) -> list[str | No
         return list(pool.map(lambda u: _read_first_line(spark, u), locations))
 
 
-def is_inside(spark: SparkSession, child: str, parent: str) -> bool:
-    """True when ``child`` is ``parent`` or lies below it."""
-    c = qualify(spark, child).rstrip("/")
-    p = qualify(spark, parent).rstrip("/")
-    return c == p or c.startswith(p + "/")
+def one_slash(location: str) -> str:
+    """A local location with one slash after its scheme, as ``file:/a`` and ``file:///a`` are the same."""
+    return re.sub(r"^file:/+", "file:/", location)
+
+
+def plain_location(uri: str) -> str:
+    """An encoded URI, as Spark gives for input files, as a plain location."""
+    return one_slash(unquote(uri))
+
+
+def first_inside(spark: SparkSession, uris: list[str], folder: str) -> str | None:
+    """The first of the input files ``uris`` that is ``folder`` or lies below it.
+
+    Only the folder is looked up; the files are compared as text.
+    """
+    own = one_slash(qualified_location(spark, folder)).rstrip("/")
+    return next((f for f in map(plain_location, uris) if f == own or f.startswith(own + "/")), None)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -195,6 +209,8 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         import tempfile
 

@@ -29,11 +29,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.operators.transforms import STAMP_COLUMN
-from lakelayers.sources import csv, fs
+from lakelayers.sources import csv, fs, parquet
 
-# Files older than this (relative to the newest file seen) are still taken:
-# exports can land weeks after the month they cover.
-MAX_FILE_AGE = "3650d"
+# Spark's stream skips files this much older than the newest one seen. File
+# dates may be wrong by decades, so the age is one that no date can reach.
+MAX_FILE_AGE = "10000000d"
 
 
 def raw_stream(
@@ -114,7 +114,11 @@ def start_raw_to_bronze(
     continues where the last run stopped. With ``available_now`` the query
     loads everything that has landed and then stops (a scheduled run);
     otherwise it keeps running, triggering every ``processing_time``.
+
+    A table that was written in batch is refused: once a stream writes to a
+    folder, readers see only the files that streams have committed there.
     """
+    parquet.check_stream_target(spark, bronze)
     rows = raw_stream(
         spark, source, schema, header, max_files_per_trigger, source_options=source_options
     )

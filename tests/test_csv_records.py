@@ -39,7 +39,7 @@ def test_records_rebuilt_across_tiny_splits(spark, tmp):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        recs = csv_records.records(spark, [path], [len(text.encode())])
+        recs = csv_records.records(spark, [path])
         n_splits = spark.read.text(path).rdd.getNumPartitions()
         read = csv.read_csv_multiline(spark, path)
         got = read.data.collect()
@@ -53,13 +53,3 @@ def test_records_rebuilt_across_tiny_splits(spark, tmp):
     assert sorted((int(r[0]), r[1] or None, float(r[2])) for r in want) == sorted(
         (r["id"], r["note"], r["amount"]) for r in got
     )
-
-
-def test_split_bound_covers_actual_splits(spark, tmp):
-    sizes = []
-    for k in range(5):
-        text = _file_text(seed=k, n=50 * (k + 1))
-        write(f"{tmp}/b/f{k}.csv", text)
-        sizes.append(len(text.encode()))
-    actual = spark.read.text(f"{tmp}/b").rdd.getNumPartitions()
-    assert csv_records.split_bound(spark, sizes) >= actual
