@@ -19,6 +19,7 @@ from lakelayers.llm.texts import WORD, map_texts, sampled, words_of
 
 STEMS = (3, 4, 5, 6)
 BLOCK = 128
+CHAIN = 200_000
 CACHED_WORDS = 300_000
 SPAN = StructType(
     [StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("probability", DoubleType())]
@@ -81,23 +82,27 @@ def train(sample: list[tuple[bytes, int]], rounds: int = 60) -> Field | None:
     """Fit the field to labelled documents; None unless both labels occur."""
     import numpy as np
 
-    documents = [(words_of(text), toxic) for text, toxic in sample]
+    same: dict[bytes, bytes] = {}  # equal words share one object
+    documents = [([same.setdefault(w, w) for w in words_of(text)], toxic) for text, toxic in sample]
     if len({toxic for _, toxic in documents}) < 2:
         return None
     marks = toxic_features(documents)
     kinds: dict[bytes, int] = {}
-    tokens = np.array([kinds.setdefault(w, len(kinds)) for words, _ in documents for w in words], np.int64)
+    tokens = np.fromiter((kinds.setdefault(w, len(kinds)) for words, _ in documents for w in words), np.int32)
     lengths = np.array([len(words) for words, _ in documents])
-    owner = np.repeat(np.arange(len(documents)), lengths)
+    owner = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
     starts = np.zeros(len(tokens), bool)
     starts[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
     marked = np.array([any(f in marks for f in features(w)) for w in kinds], bool)
     toxic_documents = np.array([toxic for _, toxic in documents], bool)
-    tags = (marked[tokens] & toxic_documents[owner]).astype(int)
+    tags = (marked[tokens] & toxic_documents[owner]).astype(np.int8)
+    del documents
 
     found = Counter(f for w in kinds for f in features(w))
     names = {f: i for i, f in enumerate(f for f, n in found.items() if n > 1 or f in marks)}
-    pairs = np.array([(k, names[f]) for w, k in kinds.items() for f in features(w) if f in names], np.int64).reshape(-1, 2)
+    del found
+    listed = (i for w, k in kinds.items() for f in features(w) if f in names for i in (k, names[f]))
+    pairs = np.fromiter(listed, np.int64).reshape(-1, 2)
     inner = np.flatnonzero(~starts)
     steps_seen = np.bincount(2 * tags[inner - 1] + tags[inner], minlength=4).reshape(2, 2)
     first_seen = np.bincount(tags[starts], minlength=2)
@@ -118,7 +123,7 @@ def train(sample: list[tuple[bytes, int]], rounds: int = 60) -> Field | None:
     emission = np.bincount(pairs[:, 0], x[pairs[:, 1]], len(kinds))
     steps, first = x[size : size + 4].reshape(2, 2), x[size + 4 :]
     probability, *_ = forward_backward(emission[tokens], starts, steps, first)
-    scale = fit_scale(document_sums(probability, owner, len(documents)), toxic_documents)
+    scale = fit_scale(document_sums(probability, owner, len(lengths)), toxic_documents)
     weights = {f: float(x[i]) for f, i in names.items() if abs(x[i]) > 1e-3}
     return Field(weights, steps.tolist(), first.tolist(), scale)
 
@@ -127,7 +132,20 @@ def forward_backward(emission, starts, steps, first):
     """Each word's probability of the toxic tag, and expected counts of tag pairs and first tags.
 
     ``emission`` is a word's log-odds for toxic; ``starts`` marks the first
-    words of documents. A chain is a product of 2 x 2 matrices, so it is cut
+    words of documents, which are read in groups of about ``CHAIN`` words.
+    """
+    import numpy as np
+
+    edges = np.flatnonzero(starts)
+    cuts = [0, *edges[np.flatnonzero(np.diff(edges // CHAIN)) + 1].tolist(), len(emission)]
+    parts = [read_chains(emission[a:b], starts[a:b], steps, first) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate([p for p, _, _ in parts]), sum(pairs for _, pairs, _ in parts), sum(firsts for *_, firsts in parts)
+
+
+def read_chains(emission, starts, steps, first):
+    """What :func:`forward_backward` returns, for some documents.
+
+    A chain is a product of 2 x 2 matrices, so it is cut
     into blocks whose products are made side by side, joined one after the
     other, and then refined within all blocks at once.
     """
