@@ -6,9 +6,13 @@ Usage::
     python -m lakelayers.plans.cli bronze-to-silver --bronze B --silver S [--at T]
     python -m lakelayers.plans.cli full-refresh   --source D --bronze B --silver S
     python -m lakelayers.plans.cli stream-to-bronze --source D --bronze B --checkpoint C [--layout L]
+    python -m lakelayers.plans.cli silver-to-gold --silver S --gold G
     python -m lakelayers.plans.cli count-rows     --table P
     python -m lakelayers.plans.cli verify-write   --target L [--table P]
 
+For tables in an S3-compatible store, put ``--s3-endpoint URL`` before the
+command; the access keys are read from the environment only.
+
 Times are ISO 8601 (``2024-01-01T00:00:00Z``); without one the current time
 is used. Each command prints a short report; a failed check exits non-zero.
 ``verify-write`` without ``--table`` writes a two-row sample table.
@@ -24,9 +28,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from lakelayers.operators import checks
-from lakelayers.plans import jobs
+from lakelayers.plans import gold, jobs
 from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, LEGACY_LAYOUT
-from lakelayers.sources import parquet
+from lakelayers.sources import lake, parquet
 from lakelayers.streaming import ingest
 
 # Declared layouts a raw load can use instead of inferring types.
@@ -42,6 +46,10 @@ def _time(text: str | None) -> _dt.datetime | None:
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lakelayers", description="Layered lake jobs on Spark")
+    p.add_argument(
+        "--s3-endpoint",
+        help=f"S3-compatible store behind s3a:// locations; keys come from {lake.ACCESS_KEY_ENV} and {lake.SECRET_KEY_ENV}",
+    )
     sub = p.add_subparsers(dest="command", required=True)
     r = sub.add_parser("raw-to-bronze", help="load a folder of CSV exports into bronze")
     r.add_argument("--source", required=True)
@@ -67,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--checkpoint", required=True)
     t.add_argument("--layout", choices=sorted(LAYOUTS), default="current")
     t.add_argument("--files-per-batch", type=int)
+    g = sub.add_parser("silver-to-gold", help="totals by pickup day and zone")
+    g.add_argument("--silver", required=True)
+    g.add_argument("--gold", required=True)
     c = sub.add_parser("count-rows", help="exact row count of a stored table")
     c.add_argument("--table", required=True)
     v = sub.add_parser("verify-write", help="write a table and read it back")
@@ -78,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, argv: list[str]) -> int:
     """Run one command in ``spark``; returns the exit code."""
     args = _parser().parse_args(argv)
+    if args.s3_endpoint:
+        plain = args.s3_endpoint.startswith("http://")
+        lake.apply_settings(spark, lake.s3a_settings(args.s3_endpoint, ssl=not plain))
     if args.command == "raw-to-bronze":
         load = jobs.raw_to_bronze(
             spark,
@@ -113,6 +127,9 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             max_files_per_trigger=args.files_per_batch,
         )
         print(f"bronze now holds {checks.count_of(parquet.read_parquet(spark, args.bronze))} rows")
+    elif args.command == "silver-to-gold":
+        stored = gold.silver_to_gold(spark, args.silver, args.gold)
+        print(f"wrote {checks.count_of(stored)} rows to {args.gold}")
     elif args.command == "count-rows":
         print(checks.count_of(parquet.read_parquet(spark, args.table)))
     elif args.command == "verify-write":

@@ -16,8 +16,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayers.operators import checks, explore, transforms
-from lakelayers.plans import jobs
+from lakelayers.operators import checks, explore, records, transforms
+from lakelayers.plans import gold, jobs
 from lakelayers.plans.count_rows import stored_row_count
 from lakelayers.sources import fs, parquet
 from lakelayers.sources.lake import Lake
@@ -61,6 +61,25 @@ BRONZE_STAMP_COUNTS_SQL = (
     "SELECT etl_processed_at, count(*)::BIGINT AS row_count FROM bronze_trips "
     "GROUP BY etl_processed_at ORDER BY etl_processed_at NULLS FIRST"
 )
+BRONZE_LATEST_LOADS_SQL = (
+    "SELECT b.* FROM bronze_trips b QUALIFY etl_processed_at = max(etl_processed_at) OVER (PARTITION BY "
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RateCodeID, "
+    "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge)"
+)
+BRONZE_SILVER_DIFFERENCES_SQL = (
+    "SELECT * EXCLUDE (side), count(*) FILTER (side = 'bronze')::BIGINT AS bronze_rows, "
+    "count(*) FILTER (side = 'silver')::BIGINT AS silver_rows FROM ("
+    "SELECT * EXCLUDE (RateCodeID, store_and_fwd_flag, etl_processed_at), 'bronze' AS side FROM bronze_trips "
+    "UNION ALL SELECT * EXCLUDE (etl_processed_at, fare_per_mile), 'silver' AS side FROM silver_trips) "
+    "GROUP BY ALL HAVING bronze_rows <> silver_rows"
+)
+GOLD_SQL = (
+    "SELECT tpep_pickup_datetime::DATE AS pickup_date, PULocationID, count(*)::BIGINT AS trips, "
+    "coalesce(sum(CASE WHEN isfinite(total_amount) THEN total_amount::DECIMAL(38, 2) END), 0)::DECIMAL(38, 2) AS revenue, "
+    "median(fare_per_mile) FILTER (NOT isnan(fare_per_mile)) AS median_fare_per_mile "
+    "FROM silver_trips GROUP BY ALL"
+)
 BRONZE_WITH_FARE_PER_MILE_SQL = (
     "SELECT *, CASE WHEN trip_distance = 0 THEN NULL ELSE fare_amount / trip_distance END "
     "AS fare_per_mile FROM bronze_trips"
@@ -139,6 +158,25 @@ def bronze_stamp_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return checks.stamp_counts(bronze(spark, lake_dir))
 
 
+def bronze_latest_loads(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bronze without what reruns of a load wrote again, stored at a fresh location."""
+    target = fs.new_scratch_folder(spark, "latest-loads")
+    parquet.write_parquet(records.latest_loads(bronze(spark, lake_dir)), target)
+    return parquet.read_parquet(spark, target)
+
+
+def bronze_silver_differences(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips that bronze and silver do not hold equally often, by the columns silver takes over."""
+    trips = bronze(spark, lake_dir)
+    shared = transforms.drop_columns(trips, *jobs.TAXI_DROPPED, "etl_processed_at").columns
+    return records.count_differences(trips, silver(spark, lake_dir), shared, "bronze_rows", "silver_rows")
+
+
+def gold_from_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The gold layer built from silver, stored at a fresh location."""
+    return gold.silver_to_gold(spark, silver_location(lake_dir), fs.new_scratch_folder(spark, "gold"))
+
+
 def bronze_verified_write(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write bronze to a fresh location and prove it landed by reading it back."""
     target = fs.new_scratch_folder(spark, "verified-write")

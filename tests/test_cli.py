@@ -19,6 +19,19 @@ def test_cli_jobs(spark, tmp, capsys):
     assert "loaded 2 rows from a.csv" in out and "trip_distance double" in out
 
 
+def test_cli_object_store_settings(spark, tmp, capsys, monkeypatch):
+    # Made-up keys for this test.
+    monkeypatch.setenv("LAKE_S3_ACCESS_KEY", "made-up-access")
+    monkeypatch.setenv("LAKE_S3_SECRET_KEY", "made-up-secret")
+    spark.range(3).write.parquet(f"{tmp}/t")
+    assert cli.run(spark, ["--s3-endpoint", "http://store:9000", "count-rows", "--table", f"{tmp}/t"]) == 0
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert conf.get("fs.s3a.endpoint") == "http://store:9000" and conf.get("fs.s3a.connection.ssl.enabled") == "false"
+    assert conf.get("fs.s3a.secret.key") == "made-up-secret"
+    shown = capsys.readouterr()
+    assert shown.out.strip() == "3" and "made-up" not in shown.err
+
+
 def test_count_rows_entry_point(spark, tmp, capsys):
     from lakelayers.plans import count_rows
 

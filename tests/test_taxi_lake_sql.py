@@ -19,6 +19,9 @@ CASES = [
     (tl.silver_preview, tl.SILVER_PREVIEW_SQL, True),
     (tl.bronze_with_fare_per_mile, tl.BRONZE_WITH_FARE_PER_MILE_SQL, False),
     (tl.bronze_stamp_counts, tl.BRONZE_STAMP_COUNTS_SQL, True),
+    (tl.bronze_latest_loads, tl.BRONZE_LATEST_LOADS_SQL, False),
+    (tl.bronze_silver_differences, tl.BRONZE_SILVER_DIFFERENCES_SQL, False),
+    (tl.gold_from_silver, tl.GOLD_SQL, False),
     (tl.silver_schema, tl.SILVER_SCHEMA_SQL, True),
     (tl.silver_over_bronze, tl.SILVER_SCAN_SQL, False),
     (tl.bronze_through_lake, tl.BRONZE_SCAN_SQL, False),
