@@ -2,9 +2,9 @@
 
 Usage::
 
-    python -m lakelayers.plans.cli raw-to-bronze  --source D --bronze B [--by-name | --layout L] [--at T]
+    python -m lakelayers.plans.cli raw-to-bronze  --source D --bronze B [--layout L] [--quarantine Q] [--at T]
     python -m lakelayers.plans.cli bronze-to-silver --bronze B --silver S [--at T]
-    python -m lakelayers.plans.cli full-refresh   --source D --bronze B --silver S
+    python -m lakelayers.plans.cli full-refresh   --source D --bronze B --silver S [--sep ';'] [--schema DDL]
     python -m lakelayers.plans.cli stream-to-bronze --source D --bronze B --checkpoint C [--layout L]
     python -m lakelayers.plans.cli silver-to-gold --silver S --gold G
     python -m lakelayers.plans.cli count-rows     --table P
@@ -28,7 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from lakelayers.operators import checks
-from lakelayers.plans import gold, jobs
+from lakelayers.plans import gold, jobs, quarantine
 from lakelayers.plans.taxi_layouts import CURRENT_LAYOUT, LEGACY_LAYOUT
 from lakelayers.sources import lake, parquet
 from lakelayers.streaming import ingest
@@ -44,6 +44,14 @@ def _time(text: str | None) -> _dt.datetime | None:
     return t if t.tzinfo else t.replace(tzinfo=_dt.timezone.utc)
 
 
+def _add_csv_options(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--sep", default=",", help="what separates fields")
+    p.add_argument("--by-name", action="store_true", help="match differing headers by name")
+    layout = p.add_mutually_exclusive_group()
+    layout.add_argument("--layout", choices=sorted(LAYOUTS), help="declare a known layout instead of inferring types")
+    layout.add_argument("--schema", help="declare the layout as names and types, such as 'id bigint, price double'")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lakelayers", description="Layered lake jobs on Spark")
     p.add_argument(
@@ -54,10 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("raw-to-bronze", help="load a folder of CSV exports into bronze")
     r.add_argument("--source", required=True)
     r.add_argument("--bronze", required=True)
-    r.add_argument("--by-name", action="store_true", help="match differing headers by name")
-    r.add_argument(
-        "--layout", choices=sorted(LAYOUTS), help="declare the export layout instead of inferring types"
-    )
+    _add_csv_options(r)
+    r.add_argument("--quarantine", help="set malformed lines aside in this table; needs a declared layout")
     r.add_argument("--at")
     s = sub.add_parser("bronze-to-silver", help="refine bronze into silver")
     s.add_argument("--bronze", required=True)
@@ -67,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--source", required=True)
     f.add_argument("--bronze", required=True)
     f.add_argument("--silver", required=True)
+    _add_csv_options(f)
+    f.add_argument("--drop", nargs="*", default=jobs.TAXI_DROPPED, help="columns that silver leaves out")
+    f.add_argument("--ratio", nargs=3, default=jobs.TAXI_RATIO, metavar=("NAME", "NUMERATOR", "DENOMINATOR"))
     f.add_argument("--bronze-at")
     f.add_argument("--silver-at")
     t = sub.add_parser("stream-to-bronze", help="append newly landed exports to bronze, then stop")
@@ -92,14 +101,27 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     if args.s3_endpoint:
         plain = args.s3_endpoint.startswith("http://")
         lake.apply_settings(spark, lake.s3a_settings(args.s3_endpoint, ssl=not plain))
-    if args.command == "raw-to-bronze":
+    if args.command == "raw-to-bronze" and args.quarantine:
+        report = quarantine.load_with_quarantine(
+            spark,
+            args.source,
+            args.bronze,
+            args.quarantine,
+            args.schema or LAYOUTS[args.layout or "current"],
+            at=_time(args.at),
+            field_options={"sep": args.sep},
+        )
+        for row in report.orderBy("file_name").collect():
+            print(f"{row['file_name']}: loaded {row['rows_loaded']} rows, set {row['rows_set_aside']} aside")
+    elif args.command == "raw-to-bronze":
         load = jobs.raw_to_bronze(
             spark,
             args.source,
             args.bronze,
             at=_time(args.at),
             by_name=args.by_name,
-            schema=LAYOUTS.get(args.layout),
+            schema=args.schema or LAYOUTS.get(args.layout),
+            field_options={"sep": args.sep},
         )
         for row in load.rows_per_file(spark).collect():
             print(f"loaded {row['row_count']} rows from {row['file_name']}")
@@ -111,7 +133,16 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     elif args.command == "full-refresh":
         try:
             row = jobs.full_refresh(
-                spark, args.source, args.bronze, args.silver, _time(args.bronze_at), _time(args.silver_at)
+                spark,
+                args.source,
+                args.bronze,
+                args.silver,
+                _time(args.bronze_at),
+                _time(args.silver_at),
+                recipe=jobs.silver_recipe(args.drop, args.ratio),
+                by_name=args.by_name,
+                schema=args.schema or LAYOUTS.get(args.layout),
+                field_options={"sep": args.sep},
             ).collect()[0]
         except checks.CountMismatchError as e:
             print(str(e), file=sys.stderr)

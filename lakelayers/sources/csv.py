@@ -83,6 +83,11 @@ def header_names(header: str | None, sep: str = ",", quote: str = '"') -> list[s
     return names
 
 
+def _names_of(header: str | None, field_options: dict | None) -> list[str]:
+    opts = {**DEFAULT_FIELD_OPTIONS, **(field_options or {})}
+    return header_names(header, sep=opts["sep"], quote=opts["quote"])
+
+
 def find_csv_files(
     spark: SparkSession,
     folder: str,
@@ -185,6 +190,26 @@ def check_same_header(files: list[CsvFile]) -> None:
             )
 
 
+def check_layout(
+    files: list[CsvFile], names: list[str], field_options: dict | None = None, by_name: bool = False
+) -> None:
+    """Fail unless every file's header holds the declared ``names`` in their order.
+
+    Upper and lower case count as equal. With ``by_name`` the order is free
+    and names may be missing, but a file may bring no undeclared column.
+    """
+    wanted = [n.lower() for n in names]
+    for header, members in _group_by_header(files):
+        if header is None:
+            continue
+        found = [n.lower() for n in _names_of(header, field_options)]
+        fits = set(found) <= set(wanted) if by_name else found == wanted
+        if not fits:
+            raise ValueError(
+                f"header of {members[0].display_name!r} does not fit the declared columns: {header!r}, expected {names}"
+            )
+
+
 # ---------------------------------------------------------------------------
 # Lines and fields
 
@@ -462,10 +487,12 @@ def read_csv_with_schema(
     pattern: str = DEFAULT_PATTERN,
     name_root: str | None = None,
     field_options: dict | None = None,
+    by_name: bool = False,
 ) -> CsvRead:
     """Read CSV files with declared column types; nothing is inferred.
 
-    Names come from ``schema`` by position. Line 1 and every line equal to a
+    Names come from ``schema`` by position, or with ``by_name`` from each
+    file's header; a column that a file lacks is then NULL. Line 1 and every line equal to a
     file's own header are skipped. A field that does not read as its declared
     type is NULL while the row's other fields keep their values.
     """
@@ -481,10 +508,16 @@ def read_csv_with_schema(
     parts = []
     for header, members in _group_by_header(files):
         lines = data_lines(read_lines(spark, members), header)
-        parsed = split_fields(lines, len(names), field_options)
-        parts.append(
-            parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types))
-        )
+        if by_name:
+            found = [n.lower() for n in _names_of(header, field_options)]
+            slots = [
+                f"_{found.index(n.lower())} AS _{i}" if n.lower() in found else f"CAST(NULL AS STRING) AS _{i}"
+                for i, n in enumerate(names)
+            ]
+            parsed = split_fields(lines, len(found), field_options).selectExpr(_q(FILE_COLUMN), *slots)
+        else:
+            parsed = split_fields(lines, len(names), field_options)
+        parts.append(parsed.selectExpr(_q(FILE_COLUMN), *_typed_exprs(names, types)))
     with_file = reduce(lambda a, b: a.unionByName(b), parts)
     return CsvRead(
         data=with_file.drop(FILE_COLUMN),
