@@ -564,8 +564,9 @@ def read_csv_multiline(
         files = find_csv_files(spark, path, pattern=pattern, name_root=name_root)
     check_same_header(files)
     header = next((f.header for f in files if f.header is not None), None)
-    names = header_names(header, sep=(field_options or {}).get("sep", ","))
-    recs = csv_records.records(spark, [f.entry.location for f in files])
+    names = _names_of(header, field_options)
+    sep = {**DEFAULT_FIELD_OPTIONS, **(field_options or {})}["sep"]
+    recs = csv_records.records(spark, [f.entry.location for f in files], sep)
     parsed = split_fields(data_lines(recs, header), len(names), field_options)
     masks = _class_masks(parsed, len(names))
     types = [csv_types.resolved(csv_types.type_from_mask(m)) for m in masks]

@@ -2,6 +2,8 @@ import csv as pycsv
 import io
 import random
 
+import pytest
+
 from filetools import write
 from lakelayers.sources import csv, csv_records
 
@@ -23,6 +25,8 @@ def _file_text(seed=7, n=300):
             note = '"quoted ""word"" here"'
         elif kind < 0.3:
             note = ""
+        elif kind < 0.4:
+            note = f'{i}" pipe'
         else:
             note = f"plain {i}"
         rows.append(f"{i},{note},{rnd.randint(0, 999) / 10}")
@@ -53,3 +57,9 @@ def test_records_rebuilt_across_tiny_splits(spark, tmp):
     assert sorted((int(r[0]), r[1] or None, float(r[2])) for r in want) == sorted(
         (r["id"], r["note"], r["amount"]) for r in got
     )
+
+
+def test_file_that_ends_inside_quotes_is_named(spark, tmp):
+    path = write(f"{tmp}/m/cut.csv", 'id,note\n1,5" pipe\n2,"never closed\n3,x\n')
+    with pytest.raises(ValueError, match="cut.csv ends inside"):
+        csv.read_csv_multiline(spark, path)
