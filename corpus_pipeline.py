@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.llm import decontamination, packing, repeats, simhash, toxicity
+from lakelayers.llm.texts import written
 from lakelayers.sources import fs
 
+ROW = "row key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score below 0.5, by a model of all labelled ones."""
@@ -23,10 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return toxicity.score(docs, "doc_id", "text", field, keep=docs.columns).where("score < 0.5").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a key of its own for each row, as ids may repeat or be null."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", words=3, max_distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near-duplicates: the first by id, those without an id last."""
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, ROW, "text", words=3, max_distance=3).join(rows.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", ROW)
+    firsts = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return rows.join(firsts, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -35,7 +46,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     A cut may fall inside a character; what is left of it goes too. Documents
     of which nothing is left go.
     """
-    found = repeats.remove_repeats(docs, "doc_id", "text", length=200, keep=docs.columns)
+    found = repeats.remove_repeats(with_row_keys(docs), ROW, "text", length=200, keep=docs.columns)
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
     left = found.where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
     return with_text(left, text, docs.columns)
