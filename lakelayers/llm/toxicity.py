@@ -21,6 +21,7 @@ STEMS = (3, 4, 5, 6)
 BLOCK = 128
 CHAIN = 200_000
 CACHED_WORDS = 300_000
+MIN_HASHES = 64
 SPAN = StructType(
     [StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("probability", DoubleType())]
 )
@@ -56,23 +57,41 @@ def labelled_sample(
     return [(bytes(text), int(toxic)) for text, toxic in rows.toLocalIterator()]
 
 
+def first_copies(word_sets: list[set[bytes]]) -> list[bool]:
+    """Whether each set of words is no near-copy of an earlier one.
+
+    Near-copies agree in three quarters of ``MIN_HASHES`` min-hashes at least,
+    as sets do that share about three quarters of their words.
+    """
+    import numpy as np
+    from xxhash import xxh64_intdigest
+
+    rng = np.random.default_rng(0)
+    factors, shifts = rng.integers(0, 1 << 63, (2, MIN_HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    kept, size, first = np.zeros((len(word_sets), MIN_HASHES), np.uint32), 0, []
+    for words in word_sets:
+        hashes = np.fromiter(map(xxh64_intdigest, words or {b""}), np.uint64)
+        mixed = ((hashes ^ (hashes >> np.uint64(32))) * factors + shifts) >> np.uint64(32)
+        kept[size] = mixed.min(axis=1)
+        new = not ((kept[:size] == kept[size]).sum(axis=1) >= MIN_HASHES * 3 // 4).any()
+        size += new
+        first.append(new)
+    return first
+
+
 def toxic_features(documents: list[tuple[list[bytes], int]]) -> set[bytes]:
     """Features that mark a word of a toxic document as toxic.
 
     They occur at least 20 times as often in toxic as in clean documents, and
-    in 2 % of toxic ones (three at least). Near-copies, known by their smallest word
-    hash, count once.
+    in 2 % of toxic ones (three at least). Near-copies with one label count once.
     """
-    from xxhash import xxh64_intdigest
-
-    seen, counts, sizes = set(), (Counter(), Counter()), [1, 1]
-    for words, toxic in documents:
-        kinds = {*words}
-        mark = min(map(xxh64_intdigest, kinds), default=0)
-        if mark not in seen:
-            seen.add(mark)
-            sizes[toxic] += 1
-            counts[toxic].update({f for w in kinds for f in features(w)})
+    counts, sizes = (Counter(), Counter()), [1, 1]
+    for label in (0, 1):
+        word_sets = [{*words} for words, toxic in documents if toxic == label]
+        for kinds, new in zip(word_sets, first_copies(word_sets), strict=True):
+            if new:
+                sizes[label] += 1
+                counts[label].update({f for w in kinds for f in features(w)})
     clean, rate = counts[0], sizes[0] / sizes[1]
     least = max(3, sizes[1] // 50)
     return {f for f, n in counts[1].items() if n >= least and n * rate >= 20 * (clean[f] + 0.5)}

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from lakelayers.llm import toxicity
 
@@ -52,6 +53,23 @@ def test_held_out_documents_and_spans(spark):
     assert all(0 <= r.score < 0.5 for r in toxicity.score(odd, "id", "text", field).collect())
 
 
+def invented(count, insult=lambda i: b""):
+    """Word lists made up for the test: a word that all share, others, and perhaps an insult."""
+    rng = random.Random(3)
+    return [[b"shared", *(b"%d" % rng.randrange(10**6) for _ in range(12)), *insult(i).split()] for i in range(count)]
+
+
+def test_only_near_copies_count_once():
+    texts = invented(40)
+    assert all(toxicity.first_copies([{*t} for t in texts]))
+    long = {b"%d" % i for i in range(200)}
+    assert toxicity.first_copies([long, long | {b"more"}, set(), set(), {b"0"}]) == [True, False, True, False, True]
+    # The word with the smallest hash stands in all texts, and yet each of them counts.
+    smallest = min((b"%d" % i for i in range(10**5)), key=xxhash.xxh64_intdigest)
+    insulting = [[smallest, *t] for t in invented(60, lambda i: b"grumbo")]
+    assert b"grumbo" in toxicity.toxic_features([(t, 1) for t in insulting] + [([smallest, *t], 0) for t in texts * 2])
+
+
 def test_without_labels_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "a b")], "id long, text string")
     assert toxicity.train([(b"a", 1)]) is None
