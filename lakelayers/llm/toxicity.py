@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
+from math import exp, lgamma, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ BLOCK = 128
 CHAIN = 200_000
 CACHED_WORDS = 300_000
 MIN_HASHES = 64
+LEAST_DOCUMENTS = 3
+CHANCE = 1e-3
 SPAN = StructType(
     [StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("probability", DoubleType())]
 )
@@ -82,19 +86,29 @@ def first_copies(word_sets: list[set[bytes]]) -> list[bool]:
 def toxic_features(documents: list[tuple[list[bytes], int]]) -> set[bytes]:
     """Features that mark a word of a toxic document as toxic.
 
-    They occur at least 20 times as often in toxic as in clean documents, and
-    in 2 % of toxic ones (three at least). Near-copies with one label count once.
+    They occur in ``LEAST_DOCUMENTS`` toxic documents at least and 20 times as
+    often in toxic as in clean ones, and would hardly (``CHANCE``) be in so many
+    toxic ones if they had nothing to do with the label. How many toxic
+    documents there are in all doesn't matter, so rare insults and small
+    languages have their features too. Near-copies with one label count once.
     """
-    counts, sizes = (Counter(), Counter()), [1, 1]
+    counts, sizes = (Counter(), Counter()), [0, 0]
     for label in (0, 1):
         word_sets = [{*words} for words, toxic in documents if toxic == label]
         for kinds, new in zip(word_sets, first_copies(word_sets), strict=True):
             if new:
                 sizes[label] += 1
                 counts[label].update({f for w in kinds for f in features(w)})
-    clean, rate = counts[0], sizes[0] / sizes[1]
-    least = max(3, sizes[1] // 50)
-    return {f for f, n in counts[1].items() if n >= least and n * rate >= 20 * (clean[f] + 0.5)}
+    clean, rate, share = counts[0], sizes[0] / max(1, sizes[1]), sizes[1] / max(1, sum(sizes))
+    often = ((f, n, clean[f]) for f, n in counts[1].items() if n >= LEAST_DOCUMENTS and n * rate >= 20 * clean[f])
+    return {f for f, n, others in often if chance_of(n, n + others, share) <= CHANCE}
+
+
+@cache
+def chance_of(least: int, count: int, share: float) -> float:
+    """The chance that ``least`` or more of ``count`` draws hit, each with chance ``share``."""
+    ways = lambda k: lgamma(count + 1) - lgamma(k + 1) - lgamma(count - k + 1)
+    return sum(exp(ways(k) + k * log(share) + (count - k) * log(1 - share)) for k in range(least, count + 1))
 
 
 def train(sample: list[tuple[bytes, int]], rounds: int = 60) -> Field | None:

@@ -70,6 +70,13 @@ def test_only_near_copies_count_once():
     assert b"grumbo" in toxicity.toxic_features([(t, 1) for t in insulting] + [([smallest, *t], 0) for t in texts * 2])
 
 
+def test_rare_insults_count_however_many_toxic_documents_there_are():
+    toxic = invented(1500, lambda i: b"grumbo" if i >= 15 else b"zwackel")
+    found = toxicity.toxic_features([(t, 1) for t in toxic] + [(t[:-1], 0) for t in invented(1600)[100:]])
+    assert {b"grumbo", b"zwackel"} <= found and b"shared" not in found
+    assert toxicity.chance_of(2, 3, 0.5) == pytest.approx(0.5) and toxicity.chance_of(9000, 9400, 0.5) < 1e-9
+
+
 def test_without_labels_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "a b")], "id long, text string")
     assert toxicity.train([(b"a", 1)]) is None
