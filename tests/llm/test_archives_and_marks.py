@@ -79,3 +79,23 @@ def test_notices_agree_with_all_comparisons(spark):
         if value <= -0.8:
             expected[i] = (2, name, pytest.approx(-value))
     assert {r.id: (r.line_no, r.license, r.dice) for r in licenses.find_notices(docs, "id", "text").collect()} == expected
+
+
+def test_notices_run_across_lines_and_whole_licences_are_known(spark):
+    known = dict(licenses.NOTICES)
+    bsd = "Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    header = licenses.GNU_HEADER.format(kind="General", version="3").replace("\n", "\n# ")
+    texts = [
+        known["MIT"].replace("<year> <copyright holders>", "2001 Somebody"),
+        f"# A tool.\n#\n# {header}\nimport os",
+        f"// Words before.\n// {bsd}\nmore",
+        "first\nA long paragraph about a tool. Released under the MIT License. It goes on for a while.\nAll rights\nreserved.",
+        known["GPL-3.0-only"],
+        "nothing of the kind, and all rights are reserved for others",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = sorted((r.id, r.line_no, r.license) for r in licenses.find_notices(docs, "id", "text").collect())
+    assert [(i, name) for i, _, name in found] == [
+        (0, "MIT"), (1, "GPL-3.0-or-later"), (2, "BSD-3-Clause"), (3, "MIT"), (3, "all-rights-reserved"), (4, "GPL-3.0-only")
+    ]
+    assert [line for i, line, _ in found if i in (1, 2, 3)] == [3, 2, 2, 3]
