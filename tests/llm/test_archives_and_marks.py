@@ -99,3 +99,9 @@ def test_notices_run_across_lines_and_whole_licences_are_known(spark):
         (0, "MIT"), (1, "GPL-3.0-or-later"), (2, "BSD-3-Clause"), (3, "MIT"), (3, "all-rights-reserved"), (4, "GPL-3.0-only")
     ]
     assert [line for i, line, _ in found if i in (1, 2, 3)] == [3, 2, 2, 3]
+
+
+def test_notices_behind_many_spaces_and_repeated_ones_are_found(spark):
+    docs = spark.createDataFrame([(1, " " * 50 + "All rights reserved."), (2, "Released under the MIT License. " * 12)], "id int, text string")
+    found = sorted((r.id, r.license) for r in licenses.find_notices(docs, "id", "text").collect())
+    assert found == [(1, "all-rights-reserved")] + [(2, "MIT")] * 12
