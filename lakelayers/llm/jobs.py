@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm import decontamination, language, licenses, packing, pitman_yor, repeats, simhash, toxicity
+from lakelayers.llm import decontamination, language, licenses, packing, pitman_yor, recompression, repeats, simhash, toxicity
 from lakelayers.llm.texts import fold
 
 
@@ -98,3 +98,10 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def later_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without passages of 50 words that an earlier one holds; what is left as a digest."""
+    found = recompression.remove_later_copies(documents(spark, tables), "doc_id", "text", length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed")
+    return found.select("doc_id", "n_words", removed, F.sha2("kept", 256).alias("kept_sha256"))

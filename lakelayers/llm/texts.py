@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -110,14 +110,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like :func:`stored`, but as compressed Parquet, for many rows.
-
-    The files go when the session's JVM ends.
-    """
-    spark = df.sparkSession
+def step_folder(spark: SparkSession) -> str:
+    """A fresh shared folder for a step's rows, which goes when the session's JVM ends."""
     folder = fs.new_scratch_folder(spark, "text-step")
-    df.write.parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.parquet(folder)
+    return folder
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, but as compressed Parquet, for many rows."""
+    folder = step_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
