@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from lakelayers.llm.texts import map_texts, slices
+from lakelayers.llm.texts import map_texts, slices, written
 
-#: White space that separates words.
-SPACE = r"[\x20\x09-\x0D]+"
+#: What tells documents apart: the id, and a hash of the text, as ids may repeat.
+DOCUMENT = ["row id", "row mark"]
 SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 
 
@@ -46,7 +46,7 @@ def mixed(a, b):
     """Names for pairs of names, as unsigned 64-bit arrays."""
     import numpy as np
 
-    x = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ (b >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    x = a * np.uint64(0x9E3779B97F4A7C15) + np.atleast_1d(b ^ (b >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -114,40 +114,101 @@ def key_symbols(names, firsts, length: int):
     return whole, hashes_of(names, length)[whole], place[whole], around[place[whole] - margin]
 
 
-def find_symbols(docs: DataFrame, length: int, passages: bool) -> DataFrame:
-    """One row for each key symbol: its document, ``symbol`` and ``all``, and with ``passages`` also where they are.
+def word_names(texts):
+    """The name of every word in an Arrow column of texts, and the index of each text's first word.
+
+    A word of up to eight bytes is named by these bytes, a longer one by a hash.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    column = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    text = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    inside = (text != 32) & ((text < 9) | (text > 13))
+    edges = np.zeros(len(text) + 1, bool)
+    edges[offsets] = True
+    before, after = np.r_[False, inside], np.r_[inside, False]
+    starts, ends = np.flatnonzero(after & (edges | ~before)), np.flatnonzero(before & (edges | ~after))
+    eights = np.ndarray((len(text) + 1,), "<u8", np.r_[text, np.zeros(8, np.uint8)], strides=(1,))
+
+    def piece(starts, ends):
+        unused = ((8 - np.minimum(ends - starts, 8)) * 8).astype(np.uint64)
+        return (eights[starts] << unused) >> unused
+
+    names = piece(starts, ends)
+    long = np.flatnonzero(ends - starts > 8)
+    at = starts[long] + 8
+    while len(long):
+        names[long] = mixed(names[long], piece(at, ends[long]))
+        more = ends[long] > at + 8
+        long, at = long[more], at[more] + 8
+    return mixed(names, (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+
+
+def find_symbols(texts: DataFrame, length: int) -> DataFrame:
+    """One row for each key symbol of the documents (``row id``, ``row mark`` and the text).
 
     ``symbol`` is a hash of the words that all passages of the symbol share,
-    ``all`` of all their words. ``passages`` has a hash of each passage, the
-    first of which starts at word ``start``.
+    ``whole`` of all their words. The first of these ``passages`` starts at
+    word ``start``, the others at the words that follow.
     """
-    fields = [StructField("symbol", LongType()), StructField("all", LongType())]
-    if passages:
-        fields += [StructField("start", LongType()), StructField("passages", ArrayType(LongType()))]
-    schema = StructType([docs.schema[c] for c in docs.columns if c != "words"] + fields)
+    fields = [StructField(n, LongType()) for n in ("symbol", "whole", "start", "passages")]
+    schema = StructType([texts.schema[c] for c in DOCUMENT] + fields)
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
         for batch in slices(batches):
-            words = batch.column(0)
-            names, offsets = words.flatten().to_numpy().view(np.uint64), words.offsets.to_numpy() - words.offsets[0].as_py()
+            names, offsets = word_names(batch.column(2))
             firsts = np.zeros(len(names) + 1, bool)
             firsts[offsets[:-1]] = True
             starts, hashes, places, around = key_symbols(names, firsts[:-1], length)
             turns = np.flatnonzero(np.diff(places, prepend=-1))
-            lasts = np.r_[turns[1:], len(places)][: len(turns)] - 1
+            count = np.diff(turns, append=len(places))
             rows = np.searchsorted(offsets, starts[turns], side="right") - 1
-            whole = mixed(mixed(hashes[turns], hashes[lasts]), (places[turns] - starts[turns]).astype(np.uint64))
-            columns = [batch.column(i).take(pa.array(rows)) for i in range(1, batch.num_columns)]
-            columns += [pa.array(x.view(np.int64)) for x in (around[turns], mixed(whole, (lasts - turns).astype(np.uint64)))]
-            if passages:
-                columns.append(pa.array(starts[turns] - offsets[rows]))
-                columns.append(pa.ListArray.from_arrays(pa.array(np.r_[turns, len(places)].astype(np.int32)), pa.array(hashes.view(np.int64))))
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            whole = mixed(mixed(hashes[turns], hashes[turns + count - 1]), (places[turns] - starts[turns]).astype(np.uint64))
+            whole = mixed(whole, count.astype(np.uint64))
+            longs = [around[turns].view(np.int64), whole.view(np.int64), starts[turns] - offsets[rows], count]
+            taken = [batch.column(i).take(pa.array(rows)) for i in range(2)]
+            yield pa.RecordBatch.from_arrays(taken + [pa.array(x) for x in longs], names=schema.names)
+
+    return texts.mapInArrow(run, schema)
+
 
-    return docs.mapInArrow(run, schema)
+def with_found(rows: DataFrame, found: DataFrame, column: str, *values: str) -> DataFrame:
+    """``rows``, each with what was found in its document, as a list of structs in ``column``."""
+    lists = found.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*values)).alias(column)).toDF("in id", "in mark", column)
+    return rows.join(lists, F.col("row id").eqNullSafe(F.col("in id")) & (F.col("row mark") == F.col("in mark")), "left")
+
+
+def read_passages(rows: DataFrame, text_column: str, asked: DataFrame, length: int) -> DataFrame:
+    """A hash of each passage of the symbols ``asked``, with its document, symbol and ``start``."""
+    schema = StructType([rows.schema[c] for c in DOCUMENT] + [StructField(n, LongType()) for n in ("symbol", "passage", "start")])
+    inputs = with_found(rows, asked, "asked", "symbol", "start", "passages")
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in slices(batches):
+            part = batch.filter(batch.column("asked").is_valid())
+            names, offsets = word_names(part.column("text to read"))
+            hashes = hashes_of(names, length) if len(names) >= length else names
+            asked = part.column("asked").flatten()
+            symbols, starts, counts = (asked.field(i).to_numpy() for i in range(3))
+            rows = np.repeat(np.arange(part.num_rows), part.column("asked").value_lengths().to_numpy())
+            rows, symbols, starts = (np.repeat(x, counts) for x in (rows, symbols, starts))
+            starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+            longs = [symbols, hashes[starts + offsets[rows]].view(np.int64), starts]
+            taken = [part.column(c).take(pa.array(rows)) for c in DOCUMENT]
+            yield pa.RecordBatch.from_arrays(taken + [pa.array(x) for x in longs], names=schema.names)
+
+    # All columns go along, so that Spark deals out the documents once for this and for the result.
+    return inputs.drop("in id", "in mark").withColumnRenamed(text_column, "text to read").mapInArrow(run, schema)
 
 
 def later(first: Column) -> Column:
@@ -155,25 +216,23 @@ def later(first: Column) -> Column:
     return first.isNotNull() & (F.col("row id").isNull() | (F.col("row id") > first))
 
 
-def earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    """The smallest id for each key that several documents hold, as ``first``."""
-    ids = [F.min("row id").alias("first"), F.max("row id").alias("last"), F.max(F.col("row id").isNull()).alias("no id")]
-    return rows.groupBy(*keys).agg(*ids, (F.min("all") != F.max("all")).alias("differ")).where("first < last OR `no id`").drop("last", "no id")
-
-
-def covered_passages(words: DataFrame, length: int) -> DataFrame:
+def covered_passages(rows: DataFrame, text_column: str, length: int) -> DataFrame:
     """Stretches of passages that an earlier document holds: the document, ``start`` and ``end``."""
-    shared = earliest(find_symbols(words, length, passages=False), "symbol")
-    found = find_symbols(words, length, passages=True).join(shared, "symbol")
-    document = ["row id", "row mark"]
-    start = F.col("start")
-    equal = found.where(~F.col("differ") & later(F.col("first"))).select(
-        *document, start, (start + F.size("passages") + length - 1).alias("end")
-    )
-    single = found.where("differ").select(*document, "symbol", "start", F.posexplode("passages").alias("place", "passage"))
-    single = single.select(*document, "symbol", "passage", (start + F.col("place")).alias("start"), F.lit(0).alias("all"))
-    again = single.join(earliest(single, "symbol", "passage").drop("differ"), ["symbol", "passage"]).where(later(F.col("first")))
-    return equal.union(again.select(*document, "start", start + length))
+    found = find_symbols(rows.select(*DOCUMENT, text_column), length)
+    ids = [F.min("row id").alias("first"), F.max("row id").alias("last"), F.max(F.col("row id").isNull()).alias("no id")]
+    differ = (F.min("whole") != F.max("whole")).alias("differ")
+    shared = found.groupBy("symbol").agg(*ids, differ).where("first < last OR `no id`").drop("last", "no id")
+    found = written(found.join(shared, "symbol"))
+    end = F.col("start") + F.col("passages") + (length - 1)
+    equal = found.where(~F.col("differ") & later(F.col("first"))).select(*DOCUMENT, "start", end.alias("end"))
+    # Where passages differ, the first document with all of a symbol's passages covers the later ones.
+    mixed_up = found.where("differ").drop("first", "differ")
+    mixed_up = mixed_up.join(mixed_up.groupBy("symbol", "whole").agg(F.min("row id").alias("first")), ["symbol", "whole"])
+    again = mixed_up.where(later(F.col("first"))).select(*DOCUMENT, "start", end.alias("end"))
+    passages = read_passages(rows, text_column, mixed_up.where(~later(F.col("first"))), length)
+    firsts = passages.groupBy("symbol", "passage").agg(*ids).where("first < last OR `no id`").drop("last", "no id")
+    single = passages.join(firsts, ["symbol", "passage"]).where(later(F.col("first")))
+    return equal.union(again).union(single.select(*DOCUMENT, "start", (F.col("start") + length).alias("end")))
 
 
 def remove_later_copies(
@@ -193,11 +252,7 @@ def remove_later_copies(
     keep = keep or [id_column]
     document = [F.col(id_column).alias("row id"), F.xxhash64(text_column).alias("row mark")]
     rows = docs.select(*dict.fromkeys([*keep, text_column]), *document)
-    words = F.transform(F.array_remove(F.split(F.coalesce(F.col(text_column), F.lit("")), SPACE), ""), lambda w: F.xxhash64(w))
-    words = docs.select(words.alias("words"), *document).where(F.size("words") >= length)
-    spans = covered_passages(words, length).groupBy("row id", "row mark").agg(F.collect_set(F.struct("start", "end")).alias("found spans"))
-    spans = spans.toDF("in id", "in mark", "found spans")
-    rows = rows.join(spans, F.col("row id").eqNullSafe(F.col("in id")) & (F.col("row mark") == F.col("in mark")), "left")
+    rows = with_found(rows, covered_passages(rows, text_column, length), "found spans", "start", "end")
 
     def make():
         def analyse(texts, found):

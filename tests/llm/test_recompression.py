@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from lakelayers.llm import recompression
@@ -55,5 +56,13 @@ def test_rounds_leave_room_for_a_symbol():
     assert len(recompression.rounds(50)[0]) >= 5
 
 
+def test_words_are_named_alike():
+    texts = ["one two", None, "", "one", " two\tseventeen letters", "seventeen letters\x0bseventeen lettert\u00a0 one\n", "sevente", "x" * 100, "x" * 101]
+    names, firsts = recompression.word_names(pa.array(texts)[1:])
+    words = [w for t in texts[1:] for w in (t or "").encode().split()]
+    assert len(names) == len(words) and firsts.tolist()[:4] == [0, 0, 0, 1] and firsts[-1] == len(words)
+    assert len(set(zip(names.tolist(), words, strict=True))) == len(set(words)) == len(set(names.tolist()))
+
+
 def test_empty_table(spark):
     assert recompression.remove_later_copies(spark.createDataFrame([], "id long, text string"), "id", "text").count() == 0
