@@ -188,7 +188,7 @@ def with_found(rows: DataFrame, found: DataFrame, column: str, *values: str) ->
 def read_passages(rows: DataFrame, text_column: str, asked: DataFrame, length: int) -> DataFrame:
     """A hash of each passage of the symbols ``asked``, with its document, symbol and ``start``."""
     schema = StructType([rows.schema[c] for c in DOCUMENT] + [StructField(n, LongType()) for n in ("symbol", "passage", "start")])
-    inputs = with_found(rows, asked, "asked", "symbol", "start", "passages")
+    inputs = with_found(rows.select(*DOCUMENT, text_column), asked, "asked", "symbol", "start", "passages")
 
     def run(batches):
         import numpy as np
@@ -196,7 +196,7 @@ def read_passages(rows: DataFrame, text_column: str, asked: DataFrame, length: i
 
         for batch in slices(batches):
             part = batch.filter(batch.column("asked").is_valid())
-            names, offsets = word_names(part.column("text to read"))
+            names, offsets = word_names(part.column(2))
             hashes = hashes_of(names, length) if len(names) >= length else names
             asked = part.column("asked").flatten()
             symbols, starts, counts = (asked.field(i).to_numpy() for i in range(3))
@@ -207,8 +207,7 @@ def read_passages(rows: DataFrame, text_column: str, asked: DataFrame, length: i
             taken = [part.column(c).take(pa.array(rows)) for c in DOCUMENT]
             yield pa.RecordBatch.from_arrays(taken + [pa.array(x) for x in longs], names=schema.names)
 
-    # All columns go along, so that Spark deals out the documents once for this and for the result.
-    return inputs.drop("in id", "in mark").withColumnRenamed(text_column, "text to read").mapInArrow(run, schema)
+    return inputs.drop("in id", "in mark").mapInArrow(run, schema)
 
 
 def later(first: Column) -> Column:
@@ -216,22 +215,28 @@ def later(first: Column) -> Column:
     return first.isNotNull() & (F.col("row id").isNull() | (F.col("row id") > first))
 
 
+def earliest(rows: DataFrame, *keys: str, more=()) -> DataFrame:
+    """The ``first`` id for each key that another row comes after, and the aggregates ``more``.
+
+    This is stored, so that Spark can split the joins with it where a key has many rows.
+    """
+    ids = [F.min("row id").alias("first"), F.max("row id").alias("last"), F.max(F.col("row id").isNull()).alias("no id")]
+    return written(rows.groupBy(*keys).agg(*ids, *more).where("first < last OR first IS NOT NULL AND `no id`").drop("last", "no id"))
+
+
 def covered_passages(rows: DataFrame, text_column: str, length: int) -> DataFrame:
     """Stretches of passages that an earlier document holds: the document, ``start`` and ``end``."""
     found = find_symbols(rows.select(*DOCUMENT, text_column), length)
-    ids = [F.min("row id").alias("first"), F.max("row id").alias("last"), F.max(F.col("row id").isNull()).alias("no id")]
-    differ = (F.min("whole") != F.max("whole")).alias("differ")
-    shared = found.groupBy("symbol").agg(*ids, differ).where("first < last OR `no id`").drop("last", "no id")
+    shared = earliest(found, "symbol", more=[(F.min("whole") != F.max("whole")).alias("differ")])
     found = written(found.join(shared, "symbol"))
-    end = F.col("start") + F.col("passages") + (length - 1)
-    equal = found.where(~F.col("differ") & later(F.col("first"))).select(*DOCUMENT, "start", end.alias("end"))
+    end = (F.col("start") + F.col("passages") + (length - 1)).alias("end")
+    equal = found.where(~F.col("differ") & later(F.col("first"))).select(*DOCUMENT, "start", end)
     # Where passages differ, the first document with all of a symbol's passages covers the later ones.
-    mixed_up = found.where("differ").drop("first", "differ")
-    mixed_up = mixed_up.join(mixed_up.groupBy("symbol", "whole").agg(F.min("row id").alias("first")), ["symbol", "whole"])
-    again = mixed_up.where(later(F.col("first"))).select(*DOCUMENT, "start", end.alias("end"))
-    passages = read_passages(rows, text_column, mixed_up.where(~later(F.col("first"))), length)
-    firsts = passages.groupBy("symbol", "passage").agg(*ids).where("first < last OR `no id`").drop("last", "no id")
-    single = passages.join(firsts, ["symbol", "passage"]).where(later(F.col("first")))
+    several = found.where("differ").drop("first", "differ")
+    several = several.join(earliest(several, "symbol", "whole"), ["symbol", "whole"], "left")
+    again = several.where(later(F.col("first"))).select(*DOCUMENT, "start", end)
+    single = written(read_passages(rows, text_column, several.where(~later(F.col("first"))), length))
+    single = single.join(earliest(single, "symbol", "passage"), ["symbol", "passage"]).where(later(F.col("first")))
     return equal.union(again).union(single.select(*DOCUMENT, "start", (F.col("start") + length).alias("end")))
 
 
