@@ -5,12 +5,13 @@ first nodes of their paths. The tree is made from its deepest level upwards.
 At each depth the conversations that end there meet the nodes left from below,
 equal paths merge, and their last turn is stripped for the next level. So a
 node is found and its whole subtree summed up in the same step, and nothing is
-read twice.
+read twice. Turns that only one path has, at the end of long conversations, are
+stripped in one piece, so the steps follow the depth to which conversations agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.llm.texts import step_folder, written
@@ -67,6 +68,25 @@ def ended(conversations: DataFrame) -> DataFrame:
     return blocks.mapInArrow(run, "path string, n_convs long, conv_id long, ends_sha256 string")
 
 
+def text_bytes(path: Column, depth: Column) -> Column:
+    """The length of the last text of a path's first ``depth`` turns; 0 at the root."""
+    size = F.conv(F.substring(path, (depth - 1) * TURN + (DIGEST + 1), F.lit(TURN - DIGEST)), 16, 10).cast("long")
+    return F.when(depth > 0, size).otherwise(F.lit(0))
+
+
+def with_lone_tails(ends: DataFrame) -> DataFrame:
+    """``ends`` with ``alone``: a depth from which on no other path shares its turns, if one is found.
+
+    Prefixes of 1, 2, 4, 8, ... turns are counted, so the depth is at most
+    twice the least one.
+    """
+    powers = F.transform(F.sequence(F.lit(0), F.floor(F.log2("depth")).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    prefixes = ends.where("depth > 0").select("conv_id", "path", F.explode(powers).alias("alone"))
+    prefix = F.xxhash64(F.substring("path", F.lit(1), F.col("alone") * TURN))
+    lone = prefixes.groupBy("alone", prefix.alias("prefix")).agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id")).where("n = 1")
+    return ends.join(lone.groupBy("conv_id").agg(F.min("alone").alias("alone")), "conv_id", "left")
+
+
 def prefix_tree(
     turns: DataFrame, id_column: str = "conv_id", place_column: str = "turn", role_column: str = "role", text_column: str = "text"
 ) -> DataFrame:
@@ -88,38 +108,62 @@ def prefix_tree(
     """
     spark = turns.sparkSession
     depth = (F.length("path") / TURN).cast("int")
-    ends = written(ended(paths(turns, id_column, place_column, role_column, text_column)).withColumn("depth", depth))
-    deepest = ends.agg(F.max("depth")).first()[0]
-    folder = step_folder(spark)
-    size = F.conv(F.substring("path", -(TURN - DIGEST), TURN - DIGEST), 16, 10).cast("long")
-    nothing = F.sha2(F.lit("").cast("binary"), 256)
-    below = None
-    for level in range(-1 if deepest is None else deepest, -1, -1):
-        here = ends.where(F.col("depth") == level).selectExpr(
-            "path", "conv_id", "n_convs", "0L AS n_children", "0L AS n_leaves", "0L AS saved_tokens", "ends_sha256"
-        )
+    ends = ended(paths(turns, id_column, place_column, role_column, text_column)).withColumn("depth", depth)
+    ends = written(with_lone_tails(written(ends)))
+    tails = lone_nodes(ends)
+    # A lone tail comes off in one piece; its first node then meets the others like any node.
+    stripped = tails.where("depth = alone").select("depth", "path", "conv_id", "n_convs", F.lit(1), "n_leaves", "saved_tokens", F.lit(None))
+    waiting = ends.where("alone IS NULL").selectExpr(
+        "depth", "path", "conv_id", "n_convs", "0L AS n_children", "0L AS n_leaves", "0L AS saved_tokens", "ends_sha256"
+    )
+    above = F.substring("path", F.lit(1), F.length("path") - TURN)
+    waiting = written(waiting.union(stripped.withColumns({"path": above, "depth": F.col("depth") - 1})))
+    folder, below = step_folder(spark), None
+    for level in range(waiting.agg(F.coalesce(F.max("depth"), F.lit(-1))).first()[0], -1, -1):
+        here = waiting.where(F.col("depth") == level).drop("depth")
         if below is not None:
-            parent = F.substring("path", 1, level * TURN).alias("path")
-            here = here.union(below.select(parent, "conv_id", "n_convs", F.lit(1), "n_leaves", "saved_tokens", F.lit(None)))
+            here = here.union(below.select(above, "conv_id", "n_convs", F.lit(1), "n_leaves", "saved_tokens", F.lit(None)))
         sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
         nodes = here.groupBy("path").agg(F.min("conv_id").alias("conv_id"), *sums, F.max("ends_sha256").alias("ends_sha256"))
-        saved = F.col("saved_tokens") + (F.col("n_convs") - 1) * (size if level else F.lit(0))
+        saved = F.col("saved_tokens") + (F.col("n_convs") - 1) * text_bytes(F.col("path"), F.lit(level))
         nodes = nodes.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": saved})
         nodes.write.parquet(f"{folder}/depth={level}")
         below = spark.read.parquet(f"{folder}/depth={level}")
-    if below is None:
-        tree = ends.selectExpr("path", "conv_id", "n_convs", "0L AS n_children", "0L AS n_leaves", "0L AS saved_tokens", "ends_sha256", "depth")
+    columns = ["conv_id", "depth", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
+    tree = tails.select("path", *columns, (F.col("depth") > F.col("alone")).alias("lone"))
+    if below is not None:
+        shared = spark.read.parquet(folder)
+        parents = shared.where("n_children > 0").select(F.col("path").alias("above"), F.col("conv_id").alias("parent"))
+        tree = tree.union(shared.select("path", *columns, F.lit(False)))
+        tree = tree.withColumn("above", F.when(~F.col("lone") & (F.col("depth") > 0), above)).join(parents, "above", "left")
     else:
-        tree = spark.read.parquet(folder)
-    parents = tree.where("n_children > 0").select(F.col("path").alias("above"), F.col("conv_id").alias("parent_conv_id"))
-    above = F.when(F.col("depth") > 0, F.substring("path", F.lit(1), F.length("path") - TURN))
-    return tree.withColumn("above", above).join(parents, "above", "left").select(
+        tree = tree.withColumn("parent", F.lit(None).cast("long"))
+    return tree.select(
         "conv_id",
         F.col("depth").cast("long").alias("depth"),
-        "parent_conv_id",
+        F.when(F.col("lone"), F.col("conv_id")).otherwise(F.col("parent")).alias("parent_conv_id"),
         "n_convs",
         "n_children",
         "n_leaves",
         "saved_tokens",
-        F.coalesce("ends_sha256", nothing).alias("ends_sha256"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
+
+
+def lone_nodes(ends: DataFrame) -> DataFrame:
+    """The nodes of all lone tails; only a tail's first node has its ``path``."""
+    rows = ends.where("alone IS NOT NULL").withColumnsRenamed({"depth": "last", "path": "whole"}).withColumn("depth", F.explode(F.sequence("alone", "last")))
+    sizes = F.transform(F.sequence("depth", "last"), lambda d: text_bytes(F.col("whole"), d))
+    saved = F.when(F.col("n_convs") > 1, (F.col("n_convs") - 1) * F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)).otherwise(0)
+    ending = F.col("depth") == F.col("last")
+    return rows.select(
+        F.when(F.col("depth") == F.col("alone"), F.substring("whole", F.lit(1), F.col("depth") * TURN)).alias("path"),
+        "depth",
+        "alone",
+        "conv_id",
+        "n_convs",
+        F.when(ending, 0).otherwise(1).cast("long").alias("n_children"),
+        F.lit(1).cast("long").alias("n_leaves"),
+        saved.cast("long").alias("saved_tokens"),
+        F.when(ending, F.col("ends_sha256")).alias("ends_sha256"),
     )

@@ -36,7 +36,9 @@ def test_tree_agrees_with_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(conversation_trie, "IDS", block)
     rng = random.Random(block)
     turn = lambda: (rng.choice(["user", ""]), rng.choice(["Hi", "é", "", "1 2"]))  # made-up chat turns
-    conversations = {i: tuple(turn() for _ in range(rng.choice([0, 1, 1, 2, 3, 5]))) for i in rng.sample(range(-50, 5000), 150)}
+    conversations = {i: tuple(turn() for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 12]))) for i in rng.sample(range(-50, 5000), 150)}
+    long = next(t for t in conversations.values() if len(t) == 12)
+    conversations |= {6000: long, 6001: long, 6002: long[:10], 6003: (*long[:7], ("user", "other")), 6004: (*long, *long)}
     rows = [(i, None, "not", "a turn", "x", "y") for i in conversations]
     rows += [(i, p, r or None, t or None, "x", "y") for i, turns in conversations.items() for p, (r, t) in enumerate(turns)]
     rows += [(None, 0, "user", "no id", "x", "y")]
