@@ -46,6 +46,7 @@ def _time(text: str | None) -> _dt.datetime | None:
 
 def _add_csv_options(p: argparse.ArgumentParser) -> None:
     p.add_argument("--sep", default=",", help="what separates fields")
+    p.add_argument("--quote", default='"', help="what encloses a value that holds separators")
     p.add_argument("--by-name", action="store_true", help="match differing headers by name")
     layout = p.add_mutually_exclusive_group()
     layout.add_argument("--layout", choices=sorted(LAYOUTS), help="declare a known layout instead of inferring types")
@@ -109,7 +110,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             args.quarantine,
             args.schema or LAYOUTS[args.layout or "current"],
             at=_time(args.at),
-            field_options={"sep": args.sep},
+            field_options={"sep": args.sep, "quote": args.quote},
         )
         for row in report.orderBy("file_name").collect():
             print(f"{row['file_name']}: loaded {row['rows_loaded']} rows, set {row['rows_set_aside']} aside")
@@ -121,7 +122,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             at=_time(args.at),
             by_name=args.by_name,
             schema=args.schema or LAYOUTS.get(args.layout),
-            field_options={"sep": args.sep},
+            field_options={"sep": args.sep, "quote": args.quote},
         )
         for row in load.rows_per_file(spark).collect():
             print(f"loaded {row['row_count']} rows from {row['file_name']}")
@@ -142,7 +143,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
                 recipe=jobs.silver_recipe(args.drop, args.ratio),
                 by_name=args.by_name,
                 schema=args.schema or LAYOUTS.get(args.layout),
-                field_options={"sep": args.sep},
+                field_options={"sep": args.sep, "quote": args.quote},
             ).collect()[0]
         except checks.CountMismatchError as e:
             print(str(e), file=sys.stderr)

@@ -1,6 +1,6 @@
 """Print the exact row count of a stored Parquet table.
 
-Usage: ``python -m lakelayers.plans.count_rows <table location>``
+Usage: ``python -m lakelayers.plans.count_rows [--s3-endpoint URL] <table location>``
 
 Repeated rows and rows whose values are all NULL count. The count reads
 Parquet footers, not column values.
@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.operators import checks
+from lakelayers.plans import cli
 from lakelayers.sources import parquet
 
 
@@ -23,12 +24,10 @@ def stored_row_count(spark: SparkSession, location: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
-    if len(args) != 1:
-        print("usage: python -m lakelayers.plans.count_rows <table location>", file=sys.stderr)
+    if not args or args[-1].startswith("-"):
+        print("usage: python -m lakelayers.plans.count_rows [--s3-endpoint URL] <table location>", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("count_rows").getOrCreate()
-    print(stored_row_count(spark, args[0]).collect()[0]["row_count"])
-    return 0
+    return cli.main([*args[:-1], "count-rows", "--table", args[-1]])
 
 
 if __name__ == "__main__":

@@ -13,6 +13,17 @@ from lakelayers.operators.transforms import stamp
 from lakelayers.sources import csv, fs, parquet
 
 
+def named_lines(spark: SparkSession, files: list[csv.CsvFile]) -> DataFrame:
+    """Each data line of ``files``, which lie in one folder: ``file_name`` and ``line``."""
+    lines = None
+    for header in dict.fromkeys(f.header for f in files):
+        part = csv.data_lines(csv.read_lines(spark, [f for f in files if f.header == header]), header)
+        lines = part if lines is None else lines.unionByName(part)
+    folder = files[0].display_name.removesuffix(files[0].entry.name)
+    name = F.concat(F.lit(folder), F.url_decode(F.replace(F.col(csv.FILE_COLUMN), F.lit("+"), F.lit("%2B"))))
+    return lines.select(name.alias("file_name"), "line")
+
+
 def judged_lines(
     spark: SparkSession, files: list[csv.CsvFile], schema: T.StructType, field_options: dict | None = None
 ) -> DataFrame:
@@ -20,23 +31,22 @@ def judged_lines(
 
     ``reason`` is ``fields`` if the number of fields is not that of
     ``schema``, else ``type`` if a non-empty field does not read as its
-    declared type, else NULL. ``files`` lie in one folder.
+    declared type, else NULL. NaN and infinite numbers do not read as one.
+    ``files`` lie in one folder.
     """
     width = len(schema.fields)
     # Spark fills this column only for lines with another number of fields.
-    options = {**csv.DEFAULT_FIELD_OPTIONS, **(field_options or {}), "columnNameOfCorruptRecord": "_broken"}
+    options = {**csv.all_field_options(field_options), "columnNameOfCorruptRecord": "_broken"}
     ddl = ", ".join([f"_{i} STRING" for i in range(width)] + ["_broken STRING"])
     casts = [csv_types.cast_sql(f"_{i}", f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     unreadable = " OR ".join(f"(_{i} <> '' AND ({cast}) IS NULL)" for i, cast in enumerate(casts))
+    # NaN and infinity read as doubles, but an export that holds them is faulty.
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            unreadable += f" OR coalesce(isnan({casts[i]}) OR abs({casts[i]}) = double('Infinity'), false)"
     values = [F.expr(cast).alias(f.name) for cast, f in zip(casts, schema.fields)]
 
-    lines = None
-    for header in dict.fromkeys(f.header for f in files):
-        part = csv.data_lines(csv.read_lines(spark, [f for f in files if f.header == header]), header)
-        lines = part if lines is None else lines.unionByName(part)
-    folder = files[0].display_name.removesuffix(files[0].entry.name)
-    name = F.concat(F.lit(folder), F.url_decode(F.replace(F.col(csv.FILE_COLUMN), F.lit("+"), F.lit("%2B"))))
-    fields = lines.select(name.alias("file_name"), "line", F.from_csv("line", ddl, options).alias("_f"))
+    fields = named_lines(spark, files).select("file_name", "line", F.from_csv("line", ddl, options).alias("_f"))
     return fields.select("file_name", "line", "_f.*").select(
         "file_name",
         "line",
@@ -61,7 +71,8 @@ def load_with_quarantine(
 
     Every data line goes to exactly one of them. A header that does not fit
     ``schema`` is refused before anything is written. Returns each file's
-    ``rows_loaded`` and ``rows_set_aside``, counted when the result is used.
+    ``rows_loaded`` and ``rows_set_aside``, counted when the result is used:
+    the lines of each file, less those that the stored quarantine table holds.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
@@ -75,8 +86,9 @@ def load_with_quarantine(
     parquet.write_parquet(stamp(lines.where("reason IS NULL").select("row.*"), at), bronze)
     parquet.write_parquet(aside, quarantine)
 
-    counted = lines.select("file_name", F.expr("int(reason IS NULL)").alias("ok"), F.expr("int(reason IS NOT NULL)").alias("bad"))
-    every_file = spark.createDataFrame([(f.display_name, 0, 0) for f in files], "file_name string, ok int, bad int")
-    return counted.unionByName(every_file).groupBy("file_name").agg(
-        F.sum("ok").alias("rows_loaded"), F.sum("bad").alias("rows_set_aside")
+    counted = named_lines(spark, files).select("file_name", F.lit(1).alias("lines"), F.lit(0).alias("bad"))
+    aside = parquet.read_parquet(spark, quarantine).select("file_name", F.lit(0), F.lit(1))
+    every_file = spark.createDataFrame([(f.display_name, 0, 0) for f in files], "file_name string, lines int, bad int")
+    return counted.union(aside).union(every_file).groupBy("file_name").agg(
+        (F.sum("lines") - F.sum("bad")).alias("rows_loaded"), F.sum("bad").alias("rows_set_aside")
     )

@@ -83,8 +83,14 @@ def header_names(header: str | None, sep: str = ",", quote: str = '"') -> list[s
     return names
 
 
+def all_field_options(field_options: dict | None) -> dict:
+    """``field_options`` with the defaults; a quote within quotes is doubled unless ``escape`` says otherwise."""
+    given = field_options or {}
+    return {**DEFAULT_FIELD_OPTIONS, "escape": given.get("quote", DEFAULT_FIELD_OPTIONS["quote"]), **given}
+
+
 def _names_of(header: str | None, field_options: dict | None) -> list[str]:
-    opts = {**DEFAULT_FIELD_OPTIONS, **(field_options or {})}
+    opts = all_field_options(field_options)
     return header_names(header, sep=opts["sep"], quote=opts["quote"])
 
 
@@ -246,8 +252,7 @@ def split_fields(
     lines: DataFrame, width: int, field_options: dict | None = None, keep: tuple = (FILE_COLUMN,)
 ) -> DataFrame:
     """Parse each line into ``width`` text fields named ``_0``, ``_1``, ..."""
-    opts = dict(DEFAULT_FIELD_OPTIONS)
-    opts.update(field_options or {})
+    opts = all_field_options(field_options)
     ddl = ", ".join(f"`_{i}` STRING" for i in range(max(width, 1)))
     parsed = F.from_csv(F.col("line"), ddl, opts).alias("_fields")
     kept = [_q(k) for k in keep]
@@ -365,8 +370,6 @@ def read_csv_files(
     without regard to case, spelled as the first file spells them, with new
     names appended in the order later files bring them, and types widened.
     """
-    opts = field_options or {}
-    sep = opts.get("sep", ",")
     if not by_name:
         check_same_header(files)
 
@@ -377,7 +380,7 @@ def read_csv_files(
     spelled: dict[str, str] = {}
     group_names = []
     for header, _members in groups:
-        names = header_names(header, sep=sep)
+        names = _names_of(header, field_options)
         group_names.append(names)
         for n in names:
             key = n.lower() if by_name else n
@@ -394,7 +397,7 @@ def read_csv_files(
     aligned = []
     for (header, members), names in zip(groups, group_names):
         lines = data_lines(read_lines(spark, members), header)
-        parsed = split_fields(lines, len(names), opts)
+        parsed = split_fields(lines, len(names), field_options)
         slots = [f"CAST(NULL AS STRING) AS _{i}" for i in range(width)]
         for j, n in enumerate(names):
             k = n.lower() if by_name else n
@@ -565,7 +568,7 @@ def read_csv_multiline(
     check_same_header(files)
     header = next((f.header for f in files if f.header is not None), None)
     names = _names_of(header, field_options)
-    sep = {**DEFAULT_FIELD_OPTIONS, **(field_options or {})}["sep"]
+    sep = all_field_options(field_options)["sep"]
     recs = csv_records.records(spark, [f.entry.location for f in files], sep)
     parsed = split_fields(data_lines(recs, header), len(names), field_options)
     masks = _class_masks(parsed, len(names))

@@ -123,12 +123,17 @@ def _read_first_line(spark: SparkSession, location: str) -> str | None:
     """Line 1 of a file without its line break, or None for an empty file.
 
     Only the bytes up to the first ``\\n`` are fetched; a ``\\r`` just before
-    it belongs to the line break, not to the text.
+    it belongs to the line break, not to the text. A file whose name says that
+    it is compressed, such as ``a.csv.gz``, is unpacked, as Spark does too.
     """
     jvm = _jvm(spark)
     fs = filesystem(spark, location)
-    stream = fs.open(_path(spark, location))
+    path = _path(spark, location)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(path)
+    stream = fs.open(path)
     try:
+        if codec is not None and fs.getFileStatus(path).getLen():
+            stream = codec.createInputStream(stream)
         reader = jvm.org.apache.hadoop.util.LineReader(stream, bytearray(b"\n"))
         line = jvm.org.apache.hadoop.io.Text()
         consumed = reader.readLine(line, MAX_HEADER_BYTES, MAX_HEADER_BYTES + 1)

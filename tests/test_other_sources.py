@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from filetools import write
@@ -10,12 +12,13 @@ LAYOUT = "id int, name string, price double, sold timestamp"
 def test_malformed_lines_are_set_aside_with_the_reason(spark, tmp):
     good = ['1,"a, b",2.5,2024-01-01 00:00:00', '"2",,,', '1,"a, b",2.5,2024-01-01 00:00:00']
     bad = {"3,short": "fields", "4,x,1,2024-01-01 00:00:00,more": "fields", "5,x,NA,": "type", "9999999999,x,1,": "type"}
+    bad |= {"6,x,NaN,": "type", "7,x,-inf,": "type", "8,x,1e999,": "type"}
     write(f"{tmp}/in/raw/a +%b.csv", "\n".join(["id,name,price,sold", *good, "", *bad]) + "\n")
     write(f"{tmp}/in/raw/none.csv", "id,name,price,sold\n")
     report = quarantine.load_with_quarantine(
         spark, f"{tmp}/in/raw", f"{tmp}/bronze", f"{tmp}/aside", LAYOUT, name_root=f"{tmp}/in"
     )
-    assert sorted(map(tuple, report.collect())) == [("raw/a +%b.csv", 3, 4), ("raw/none.csv", 0, 0)]
+    assert sorted(map(tuple, report.collect())) == [("raw/a +%b.csv", 3, 7), ("raw/none.csv", 0, 0)]
     aside = parquet.read_parquet(spark, f"{tmp}/aside").collect()
     assert {r["line"]: r["reason"] for r in aside} == bad
     assert {r["file_name"] for r in aside} == {"raw/a +%b.csv"}
@@ -33,6 +36,28 @@ def test_refresh_of_a_semicolon_source_from_the_command_line(spark, tmp):
     assert sorted(map(tuple, silver.drop("etl_processed_at").collect())) == [(5.0, 0, None, None), (6.0, 2, "a,b", 3.0)]
 
 
+def test_inferred_load_of_a_file_with_other_quotes(spark, tmp):
+    write(f"{tmp}/raw/a.csv", "'a;1';b\n'x;y';2\n'5\"';3\n")
+    load = jobs.raw_to_bronze(spark, f"{tmp}/raw", f"{tmp}/bronze", field_options={"sep": ";", "quote": "'"})
+    table = load.table(spark).drop("etl_processed_at")
+    assert table.dtypes == [("a;1", "string"), ("b", "int")]
+    assert sorted(map(tuple, table.collect())) == [('5"', 3), ("x;y", 2)]
+    argv = ["raw-to-bronze", "--source", f"{tmp}/raw", "--bronze", f"{tmp}/again", "--sep", ";", "--quote", "'"]
+    assert cli.run(spark, argv) == 0
+    assert parquet.read_parquet(spark, f"{tmp}/again").drop("etl_processed_at").exceptAll(table).count() == 0
+
+
+def test_compressed_exports(spark, tmp):
+    write(f"{tmp}/raw/a.csv", "k,v\n1,2\n")
+    with gzip.open(f"{tmp}/raw/b.csv.gz", "wt", encoding="utf-8") as f:
+        f.write("k,v\n3,4\n5,\n")
+    open(f"{tmp}/raw/none.csv.gz", "wb").close()
+    load = jobs.raw_to_bronze(spark, f"{tmp}/raw", f"{tmp}/bronze", pattern="*.{csv,csv.gz}")
+    rows = load.table(spark).drop("etl_processed_at").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2), (3, 4), (5, None)]
+    assert {r.file_name: r.row_count for r in load.rows_per_file(spark).collect()} == {"a.csv": 1, "b.csv.gz": 2, "none.csv.gz": 0}
+
+
 def test_declared_layout_must_fit_the_header(spark, tmp):
     write(f"{tmp}/raw/a.csv", "k,extra,v\n1,2,3\n")
     write(f"{tmp}/raw/b.csv", "v,k\n30,10\n")
