@@ -13,17 +13,6 @@ from lakelayers.operators.transforms import stamp
 from lakelayers.sources import csv, fs, parquet
 
 
-def named_lines(spark: SparkSession, files: list[csv.CsvFile]) -> DataFrame:
-    """Each data line of ``files``, which lie in one folder: ``file_name`` and ``line``."""
-    lines = None
-    for header in dict.fromkeys(f.header for f in files):
-        part = csv.data_lines(csv.read_lines(spark, [f for f in files if f.header == header]), header)
-        lines = part if lines is None else lines.unionByName(part)
-    folder = files[0].display_name.removesuffix(files[0].entry.name)
-    name = F.concat(F.lit(folder), F.url_decode(F.replace(F.col(csv.FILE_COLUMN), F.lit("+"), F.lit("%2B"))))
-    return lines.select(name.alias("file_name"), "line")
-
-
 def judged_lines(
     spark: SparkSession, files: list[csv.CsvFile], schema: T.StructType, field_options: dict | None = None
 ) -> DataFrame:
@@ -46,7 +35,7 @@ def judged_lines(
             unreadable += f" OR coalesce(isnan({casts[i]}) OR abs({casts[i]}) = double('Infinity'), false)"
     values = [F.expr(cast).alias(f.name) for cast, f in zip(casts, schema.fields)]
 
-    fields = named_lines(spark, files).select("file_name", "line", F.from_csv("line", ddl, options).alias("_f"))
+    fields = csv.named_lines(spark, files).where("is_data").select("file_name", "line", F.from_csv("line", ddl, options).alias("_f"))
     return fields.select("file_name", "line", "_f.*").select(
         "file_name",
         "line",
@@ -86,7 +75,7 @@ def load_with_quarantine(
     parquet.write_parquet(stamp(lines.where("reason IS NULL").select("row.*"), at), bronze)
     parquet.write_parquet(aside, quarantine)
 
-    counted = named_lines(spark, files).select("file_name", F.lit(1).alias("lines"), F.lit(0).alias("bad"))
+    counted = csv.named_lines(spark, files).where("is_data").select("file_name", F.lit(1).alias("lines"), F.lit(0).alias("bad"))
     aside = parquet.read_parquet(spark, quarantine).select("file_name", F.lit(0), F.lit(1))
     every_file = spark.createDataFrame([(f.display_name, 0, 0) for f in files], "file_name string, lines int, bad int")
     return counted.union(aside).union(every_file).groupBy("file_name").agg(

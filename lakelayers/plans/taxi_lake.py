@@ -15,9 +15,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakelayers.operators import checks, explore, records, transforms
-from lakelayers.plans import gold, jobs
+from lakelayers.operators import checks, clustering, drift, explore, keys, records, transforms
+from lakelayers.plans import fleet, gold, jobs
 from lakelayers.plans.count_rows import stored_row_count
 from lakelayers.sources import fs, parquet
 from lakelayers.sources.lake import Lake
@@ -196,3 +197,31 @@ def bronze_through_lake(spark: SparkSession, lake_dir: str, name: str = "taxi_da
     lake = Lake.under(fs.new_scratch_folder(spark, "lake"))
     lake.write(bronze(spark, lake_dir), "bronze", name)
     return lake.read(spark, "bronze", name)
+
+
+def bronze_trips_on_road(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each vendor's trips under way whenever one of its trips begins."""
+    return fleet.trips_on_road(bronze(spark, lake_dir))
+
+
+def bronze_fare_quotes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each trip with the last fare known on its route at its pickup."""
+    return fleet.fare_quotes(bronze(spark, lake_dir))
+
+
+def bronze_load_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far each load's distances and fares have moved from earlier loads."""
+    trips = bronze_with_fare_per_mile(spark, lake_dir)
+    return drift.load_drift(trips, {m: F.col(m) for m in ("trip_distance", "fare_amount", "total_amount", "fare_per_mile")})
+
+
+def silver_clustered(spark: SparkSession, lake_dir: str, files: int = 64) -> DataFrame:
+    """Silver stored anew so that searches by pickup zone or day read few files, with each row's file."""
+    target = fs.new_scratch_folder(spark, "clustered")
+    clustering.write_clustered(silver(spark, lake_dir), target, "tpep_pickup_datetime", "PULocationID", files)
+    return parquet.read_parquet(spark, target).select("*", F.col("_metadata.file_name").alias("data_file"))
+
+
+def bronze_identity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell all trips apart, load stamps aside."""
+    return keys.smallest_keys(bronze(spark, lake_dir).drop("etl_processed_at"))

@@ -240,12 +240,26 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[\x00-\x20]*$")
 
 
+def is_data(header: str | None) -> Column:
+    """Whether a line is data: not blank and not equal to the header."""
+    cond = ~is_blank(F.col("line"))
+    return cond if header is None else cond & (F.col("line") != F.lit(header))
+
+
 def data_lines(lines: DataFrame, header: str | None) -> DataFrame:
     """Lines that are data: not blank and not equal to the header."""
-    cond = ~is_blank(F.col("line"))
-    if header is not None:
-        cond = cond & (F.col("line") != F.lit(header))
-    return lines.where(cond)
+    return lines.where(is_data(header))
+
+
+def named_lines(spark: SparkSession, files: list[CsvFile]) -> DataFrame:
+    """Each line of ``files``, which lie in one folder: ``file_name``, ``line`` and whether it ``is_data``."""
+    lines = None
+    for header in dict.fromkeys(f.header for f in files):
+        part = read_lines(spark, [f for f in files if f.header == header]).withColumn("is_data", is_data(header))
+        lines = part if lines is None else lines.unionByName(part)
+    folder = files[0].display_name.removesuffix(files[0].entry.name)
+    name = F.concat(F.lit(folder), F.url_decode(F.replace(F.col(FILE_COLUMN), F.lit("+"), F.lit("%2B"))))
+    return lines.select(name.alias("file_name"), "line", "is_data")
 
 
 def split_fields(

@@ -97,6 +97,13 @@ def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     return out
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``; none if it is missing."""
+    if not exists(spark, folder):
+        return []
+    return sorted(s.getPath().getName() for s in filesystem(spark, folder).listStatus(_path(spark, folder)) if s.isDirectory())
+
+
 def file_entry(spark: SparkSession, location: str) -> FileEntry:
     """The listing entry of one file; FileNotFoundError when it is missing."""
     fs = filesystem(spark, location)

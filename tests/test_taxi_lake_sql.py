@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from lakelayers.plans import fleet
 from lakelayers.plans import taxi_lake as tl
 from rowsets import same_rows
 
@@ -22,6 +23,8 @@ CASES = [
     (tl.bronze_latest_loads, tl.BRONZE_LATEST_LOADS_SQL, False),
     (tl.bronze_silver_differences, tl.BRONZE_SILVER_DIFFERENCES_SQL, False),
     (tl.gold_from_silver, tl.GOLD_SQL, False),
+    (tl.bronze_trips_on_road, fleet.TRIPS_ON_ROAD_SQL, False),
+    (tl.bronze_fare_quotes, fleet.FARE_QUOTES_SQL, False),
     (tl.silver_schema, tl.SILVER_SCHEMA_SQL, True),
     (tl.silver_over_bronze, tl.SILVER_SCAN_SQL, False),
     (tl.bronze_through_lake, tl.BRONZE_SCAN_SQL, False),
