@@ -32,12 +32,27 @@ def fold(id_column: str, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def give_back() -> None:
+    """Return memory that is free to the system, as Spark keeps Python workers for later tasks."""
+    import ctypes
+
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches, size: int = SLICE_BYTES):
     """The batches in slices of about ``size`` bytes, at least one row each."""
+    give_back()
     for batch in batches:
         step = max(1, int(batch.num_rows * size / max(size, batch.nbytes)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+        batch = None
+        give_back()
 
 
 def as_bytes(column) -> list[bytes]:
@@ -79,6 +94,8 @@ def map_texts(
             made = analyse(as_bytes(part.column(len(kept))), *more)
             columns += [pa.array(v, type=arrow.field(len(kept) + i).type) for i, v in enumerate(made)]
             yield pa.RecordBatch.from_arrays(columns, names=arrow.names)
+        analyse = columns = more = made = part = None
+        give_back()
 
     inputs = [F.col(c).alias(f"{TEXT}, with {c}") for c in also]
     return docs.select(*kept, F.col(text_column).alias(TEXT), *inputs).mapInArrow(run, schema)
