@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.operators import checks, clustering, drift, explore, keys, records, transforms
-from lakelayers.plans import fleet, gold, jobs
+from lakelayers.plans import fares, fleet, gold, jobs
 from lakelayers.plans.count_rows import stored_row_count
 from lakelayers.sources import fs, parquet
 from lakelayers.sources.lake import Lake
@@ -225,3 +225,10 @@ def silver_clustered(spark: SparkSession, lake_dir: str, files: int = 64) -> Dat
 def bronze_identity(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The smallest sets of columns that tell all trips apart, load stamps aside."""
     return keys.smallest_keys(bronze(spark, lake_dir).drop("etl_processed_at"))
+
+
+def bronze_unusual_fares(
+    spark: SparkSession, lake_dir: str, since: _dt.datetime = _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """The trips loaded since a time whose fares are compared with what earlier loads teach."""
+    return fares.unusual_fares(bronze(spark, lake_dir), since)
