@@ -115,7 +115,8 @@ def remove_repeats(
     document = [F.col(id_column).alias("row id"), F.hash(text_column).alias("row mark")]
     rows = docs.select(*dict.fromkeys([*keep, text_column]), *document)
     anchors = find_anchors(rows.withColumnRenamed(text_column, TEXT), length)
-    repeated = anchors.groupBy("gram").count().where("count > 1").select("gram")
+    # Stored, so that Spark can split the join where a passage is very common.
+    repeated = written(anchors.groupBy("gram").count().where("count > 1").select("gram"))
     live = written(anchors.join(repeated, "gram"))
     start, end = F.col("place") - F.col("most"), F.col("place") - F.col("least") + length
     spans = live.drop("most", "least").join(repeated_around(rows, text_column, live, length), ["gram", "around"])
