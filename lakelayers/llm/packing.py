@@ -44,13 +44,25 @@ def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in name): model["vocab"][name] for name in names}
 
 
+def read_added(tokenizer_json: str) -> dict[str, int]:
+    """The tokens that stand for themselves wherever a text holds them, such as an end mark, with their ids."""
+    with open(tokenizer_json, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+        raise ValueError(f"{tokenizer_json} has added tokens that depend on what is around them")
+    return {t["content"]: t["id"] for t in added}
+
+
 class ChunkTokens(dict):
     """Token ids of chunks, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
         super().__init__()
+        self.added = {name: i.to_bytes(4, "little") for name, i in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self.parts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")").split if added else lambda text: [text]
         self.encode = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, chunk: str) -> bytes:
@@ -63,8 +75,12 @@ class ChunkTokens(dict):
         return found
 
     def of(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, CHUNK.findall(text.decode("utf-8", "replace"))))
+        """The ids of a whole text; what stands between added tokens is read by itself."""
+        plain, *rest = self.parts(text.decode("utf-8", "replace"))
+        ids = b"".join(map(self.__getitem__, CHUNK.findall(plain)))
+        for name, plain in zip(rest[::2], rest[1::2], strict=True):
+            ids += self.added[name] + b"".join(map(self.__getitem__, CHUNK.findall(plain)))
+        return ids
 
 
 def pieces_of(length: int, longest: int) -> list[tuple[int, int]]:
@@ -91,10 +107,10 @@ def pack(
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_json))
+    known = docs.sparkSession.sparkContext.broadcast((read_ranks(tokenizer_json), read_added(tokenizer_json)))
 
     def make():
-        tokens = ChunkTokens(ranks.value)
+        tokens = ChunkTokens(*known.value)
         end = end_id.to_bytes(4, "little")
 
         def analyse(texts):

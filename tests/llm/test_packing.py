@@ -10,7 +10,8 @@ TEXTS = [
     "",
     None,
     "é ñandú 漢字 🙂 nbsp em \x1c\x1d sep.\x1c!",
-    "<|endoftext|> is plain text here",
+    "a <|endoftext|> b",
+    "<|endoftext|><|endoftext|>  \n<|endoftext|",
     " lead",
     "trail  ",
     "word " * 3000,
@@ -24,9 +25,7 @@ TEXTS = [
 def tokenizer():
     from tokenizers import Tokenizer
 
-    made = Tokenizer.from_file(path())
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(path())
 
 
 def path():
