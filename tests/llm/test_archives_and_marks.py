@@ -48,20 +48,29 @@ def test_cut_archive_is_an_error():
         list(archives.arc_records(arc(1, "URL IP-address Archive-date Content-type Archive-length", [("u", "", HTML)])[:-9], "x"))
 
 
-def test_syncmers_survive_edits_and_agree_with_their_definition(spark):
-    words = [f"w{i * i % 97}" for i in range(80)]
-    texts = [" ".join(words), " ".join(words[:40] + [f"v{i}" for i in range(40)]), "a b", "a b", None, " \n"]
-    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    text = F.col("text")
-    rows = table.select("id", F.transform(F.split("text", " "), lambda w: F.xxhash64(w)).alias("h"), syncmers.anchors(text).alias("a"), syncmers.sketch(text).alias("s")).orderBy("id").collect()
-    h = rows[0].h
-    runs = [h[i : i + 3] for i in range(len(h) - 2)]
-    assert len(rows[0].a) == sum(min(r) in (r[0], r[-1]) for r in runs)
-    assert rows[2].s == rows[3].s != [] and rows[4].s == rows[5].s == []
-    pair = spark.createDataFrame([(rows[0].s, rows[1].s, rows[2].s)], "a array<int>, b array<int>, c array<int>")
-    like = lambda x, y: syncmers.likeness(F.col(x), F.col(y))
-    same, near, far = pair.select(like("a", "a"), like("a", "b"), like("a", "c")).first()
-    assert same == 1 and 0.15 < near < 0.7 and far == 0
+def test_fingerprints_agree_with_their_definition(spark):
+    words = [f"w{i * i % 997}" for i in range(400)]
+    edited = [*words[:200], "other", *words[201:]]
+    passage = [f"v{i}" for i in range(300)] + words[50:250] + [f"u{i}" for i in range(300)]
+    chinese = "".join(chr(0x4E00 + i * i % 3001) for i in range(200))
+    other = "".join(chr(0x6E00 + i * i % 2003) for i in range(200))
+    texts = [" ".join(words), " ".join(edited), " ".join(passage), chinese, chinese[:100] + other[:100], other, "a b", " a\nb ", None, " \n", "a " * 50]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "id int, text string, anchors string").repartition(3)
+    made = table.select("id", syncmers.word_hashes(F.col("text")).alias("h"), syncmers.fingerprint(F.col("text")).alias("f"))
+    rows = made.select("*", syncmers.as_string(F.col("f")).alias("s")).orderBy("id").collect()
+    for row in rows:
+        runs = [row.h[i : i + 16] for i in range(max(len(row.h) - 15, min(len(row.h), 1)))]
+        places = [i for i, r in enumerate(runs) if len(r) < 16 or min(r) in (r[0], r[-1])]
+        assert [sum(row.f.gaps[: n + 1]) for n in range(len(row.f.gaps))] == places
+        assert len(row.f.anchors) == len(places) and len(row.s) == 10 * len(places)
+    sets = [set(r.f.anchors) for r in rows]
+    pairs = made.select("id", "f").alias("a").crossJoin(made.select(F.col("id").alias("to"), F.col("f").alias("g")))
+    like = {(r.id, r.to): r.like for r in pairs.select("id", "to", syncmers.likeness(F.col("f"), F.col("g")).alias("like")).collect()}
+    for (i, j), value in like.items():
+        assert value == pytest.approx(len(sets[i] & sets[j]) / len(sets[i] | sets[j]) if sets[i] | sets[j] else 1)
+    assert 0.8 < like[0, 1] < 1 and like[0, 2] > 0.1  # one changed word, and a shared passage
+    assert like[3, 4] > 0.2 > like[3, 5] == 0  # half of a text without spaces
+    assert rows[6].s == rows[7].s != "" and rows[8].s == rows[9].s == ""
 
 
 def test_notices_agree_with_all_comparisons(spark):
