@@ -85,13 +85,34 @@ def alike(own: Column, wording: Column, least: float) -> Column:
         return bound(F.array_distinct(F.slice(own, start, end - start + 1)), scored)
 
     def stretches(hits: Column) -> Column:
+        by_pair = F.sort_array(F.transform(hits, lambda i: F.struct(F.element_at(own, i).alias("pair"), i.alias("place"))))
+        edge = lambda all, step: F.transform(
+            F.filter(all, lambda x, i: F.coalesce(F.get(all, i + step)["pair"] != x["pair"], F.lit(True))), lambda x: x["place"]
+        )
+        places = bound(by_pair, lambda all: F.struct(edge(all, -1).alias("first"), edge(all, 1).alias("last")))
+        return bound(places, lambda places: between(hits, places["first"], places["last"]))
+
+    def between(hits: Column, firsts: Column, lasts: Column) -> Column:
+        """The stretches from a start to an end, given where each known pair stands first and last.
+
+        Pairs that only stand before a start or after an end are missing. This rules most stretches out without a look at their words.
+        """
+        spare = F.size(firsts) - wording["needed"]
         counted = F.transform(hits, lambda x, i: F.struct(x.alias("place"), i.alias("before")))
         starts = F.filter(counted, lambda x, i: (i == 0) | (F.get(hits, i - 1) != x["place"] - 1))
         ends = F.filter(counted, lambda x, i: (i == F.size(hits) - 1) | (F.get(hits, i + 1) != x["place"] + 1))
         most = wording["length"] * ((2 - least) / least) + 1e-9
 
+        def possible(edges: Column, missing) -> Column:
+            told = F.transform(edges, lambda x: F.struct(x["place"].alias("place"), x["before"].alias("before"), F.size(missing(x["place"])).alias("missing")))
+            return F.filter(told, lambda x: x["missing"] <= spare)
+
+        starts = possible(starts, lambda place: F.filter(lasts, lambda last: last < place))
+        ends = possible(ends, lambda place: F.filter(firsts, lambda first: first > place))
+
         def fits(s: Column, e: Column) -> Column:
-            return (e["before"] - s["before"] + 1 >= wording["needed"]) & (e["place"] - s["place"] + 1 <= most)
+            long_enough = e["before"] - s["before"] + 1 >= wording["needed"]
+            return long_enough & (s["missing"] + e["missing"] <= spare) & (e["place"] - s["place"] + 1 <= most)
 
         def from_start(ends: Column):
             return lambda s: F.transform(F.filter(ends, lambda e: fits(s, e)), lambda e: compared(s["place"], e["place"]))

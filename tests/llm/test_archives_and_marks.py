@@ -101,11 +101,13 @@ def test_notices_run_across_lines_and_whole_licences_are_known(spark):
         "first\nA long paragraph about a tool. Released under the MIT License. It goes on for a while.\nAll rights\nreserved.",
         known["GPL-3.0-only"],
         "nothing of the kind, and all rights are reserved for others",
+        known["GPL-2.0-only"] + "\n\n" + known["GPL-3.0-only"],
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     found = sorted((r.id, r.line_no, r.license) for r in licenses.find_notices(docs, "id", "text").collect())
     assert [(i, name) for i, _, name in found] == [
-        (0, "MIT"), (1, "GPL-3.0-or-later"), (2, "BSD-3-Clause"), (3, "MIT"), (3, "all-rights-reserved"), (4, "GPL-3.0-only")
+        (0, "MIT"), (1, "GPL-3.0-or-later"), (2, "BSD-3-Clause"), (3, "MIT"), (3, "all-rights-reserved"), (4, "GPL-3.0-only"),
+        (6, "GPL-2.0-only"), (6, "GPL-3.0-only"),
     ]
     assert [line for i, line, _ in found if i in (1, 2, 3)] == [3, 2, 2, 3]
 
