@@ -6,22 +6,32 @@ thousands. Instead, pairs of records that are hard to tell apart are gathered:
 only sets that hold a column of each pair's difference can identify the table.
 The smallest such sets are tried on all records; a set that fails yields new
 pairs, and the search goes on until only sets that pass are left.
+
+Only hashes are shuffled: of a set's values in a record, and of the whole
+record. Sets first meet the records in one of ``SLICES`` slices of these hashes,
+where equal values stay together. Most wrong sets fail there; only those that
+don't go on to larger slices, and then to all records.
+
+Each pass reads the table again, so one that is costly to compute should be
+stored first.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.operators.transforms import quoted
-from lakelayers.sources import fs, parquet
 
 #: Sets tried in one pass over the records.
 BATCH = 12
 #: Pairs read after a pass for each set that failed. They only guide the search.
 PAIRS = 200
+#: Sets are tried on one of so many slices of the records, in turn. The last try takes all records.
+SLICES = (64, 8, 1)
 
 
 def smallest_keys(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -32,21 +42,17 @@ def smallest_keys(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     table's order, and ``column_count``. An empty table gives no rows; where
     all rows are one record, every single column identifies it.
     """
-    spark = df.sparkSession
     columns = columns or df.columns
-    folder = fs.new_scratch_folder(spark, "records")
-    records = df.select([quoted(c).alias(f"_{i}") for i, c in enumerate(columns)]).distinct()
-    parquet.write_parquet(records.withColumn("record", F.monotonically_increasing_id()), folder)
-    records = parquet.read_parquet(spark, folder)
-    found = _search(spark, records, len(columns)) if records.head(1) else []
+    records = df.select([quoted(c).alias(f"_{i}") for i, c in enumerate(columns)])
+    found = _search(records, len(columns)) if records.head(1) else []
     rows = [(",".join(columns[i] for i in sorted(s)), len(s)) for s in found]
-    return spark.createDataFrame(rows, "column_names string, column_count int")
+    return df.sparkSession.createDataFrame(rows, "column_names string, column_count int")
 
 
-def _search(spark: SparkSession, records: DataFrame, width: int) -> list[frozenset[int]]:
+def _search(records: DataFrame, width: int) -> list[frozenset[int]]:
     everything = frozenset(range(width))
-    # Leaving out one column at a time finds the records that differ in it alone.
-    differences = _minimal(_failures(spark, records, [everything - {i} for i in everything], width)[1]) if width > 1 else set()
+    # Leaving out one column at a time finds records that differ in it alone.
+    differences = _minimal(_failures(records, [everything - {i} for i in everything], SLICES[0])[1]) if width > 1 else set()
     passed: set[frozenset[int]] = set()
     while True:
         candidates = smallest_hitting_sets(differences, width)
@@ -54,8 +60,12 @@ def _search(spark: SparkSession, records: DataFrame, width: int) -> list[frozens
         if not untried:
             return sorted(candidates, key=sorted)
         batch = untried[:: max(1, len(untried) // BATCH)][:BATCH]
-        failed, more = _failures(spark, records, batch, width)
-        passed |= set(batch) - failed
+        for slices in SLICES:
+            failed, more = _failures(records, batch, slices)
+            if failed:
+                break
+        if slices == 1:
+            passed |= set(batch) - failed
         differences = _minimal(differences | more)
 
 
@@ -80,22 +90,29 @@ def smallest_hitting_sets(differences: set[frozenset[int]], width: int) -> list[
     return [frozenset(range(width))]
 
 
-def _failures(spark: SparkSession, records: DataFrame, sets: list[frozenset[int]], width: int):
-    """The sets that do not identify the records, and in which columns some records that they confuse differ."""
-    names = [f"_{i}" for i in range(width)]
-    used = [n for i, n in enumerate(names) if any(i in s for s in sets)]
-    marks = F.grouping_id(*[F.col(n) for n in used]).alias("left_out")
-    groups = records.groupingSets([[F.col(names[i]) for i in sorted(s)] for s in sets], *[F.col(n) for n in used])
-    confused = groups.agg(marks, F.min("record").alias("a"), F.max("record").alias("b")).where("a < b")
-    bits = {s: sum(1 << (len(used) - 1 - k) for k, n in enumerate(used) if int(n[1:]) not in s) for s in sets}
-    place = F.row_number().over(Window.partitionBy("left_out").orderBy("a"))
-    pairs = confused.select("left_out", "a", "b").withColumn("place", place).where(F.col("place") <= PAIRS).collect()
+def _failures(records: DataFrame, sets: list[frozenset[int]], slices: int):
+    """The sets that do not identify the records, and in which columns some records that they confuse differ.
+
+    Each set is tried on the records in one of ``slices`` slices.
+    """
+    names = records.columns
+    # A column's number goes into its hashes, so that equal values of two columns don't cancel out.
+    hashed = records.select("*", *[F.xxhash64(F.lit(i), n).alias(f"h{n}") for i, n in enumerate(names)])
+    mixed = lambda s: reduce(Column.bitwiseXOR, [F.col(f"h{names[i]}") for i in sorted(s)])
+    record = mixed(range(len(names))).alias("record")
+    tried = hashed.select(record, F.posexplode(F.array(*[mixed(s) for s in sets])).alias("tried", "key")).where(F.col("key") % slices == 0)
+    confused = tried.groupBy("tried", "key").agg(F.min("record").alias("a"), F.max("record").alias("b")).where("a < b")
+    place = F.row_number().over(Window.partitionBy("tried").orderBy("a"))
+    pairs = confused.select("tried", "a", "b").withColumn("place", place).where(F.col("place") <= PAIRS).collect()
     if not pairs:
         return set(), set()
-    failed = {s for s in sets if bits[s] in {r.left_out for r in pairs}}
-    wanted = spark.createDataFrame([(r.a, r.b) for r in pairs], "a long, b long")
-    one, other = (records.select(F.struct(*names).alias(side), F.col("record").alias(side[0])) for side in ("a_row", "b_row"))
-    both = one.join(F.broadcast(wanted), "a").join(other, "b")
+    wanted = records.sparkSession.createDataFrame([(r.tried, r.a, r.b) for r in pairs], "tried int, a long, b long")
+    either = F.broadcast(wanted.select(F.explode(F.array("a", "b")).alias("record")).distinct())
+    rows = hashed.select(record, F.struct(*names).alias("row")).join(either, "record").groupBy("record").agg(F.first("row").alias("row"))
+    one, other = (rows.select(F.col("record").alias(side), F.col("row").alias(f"{side}_row")) for side in ("a", "b"))
     differs = F.array(*[~F.col("a_row")[n].eqNullSafe(F.col("b_row")[n]) for n in names]).alias("differs")
-    return failed, {frozenset(i for i, d in enumerate(r.differs) if d) for r in both.select(differs).distinct().collect()}
-
+    found = wanted.join(one, "a").join(other, "b").select("tried", differs).distinct().collect()
+    # Only records that agree in a set's values, not just in their hash, speak against it.
+    real = [(sets[r.tried], frozenset(i for i, d in enumerate(r.differs) if d)) for r in found]
+    real = [(s, d) for s, d in real if d and not s & d]
+    return {s for s, _ in real}, {d for _, d in real}

@@ -3,6 +3,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelayers.operators import keys
 
@@ -34,3 +35,12 @@ def test_one_record_and_none(spark):
     assert sorted(map(tuple, keys.smallest_keys(df).collect())) == [("a", 1), ("b", 1)]
     assert keys.smallest_keys(df.limit(0)).count() == 0
     assert sorted(map(tuple, keys.smallest_keys(df, ["b"]).collect())) == [("b", 1)]
+
+
+def test_shuffles_less_than_the_table(spark):
+    row = [F.sha2(F.concat(F.lit(f"{i} "), F.col("id").cast("string")), 512).alias(f"c{i}") for i in range(12)]
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: sum(f.length() for f in (found.apply(i) for found in [files.getAllFiles()] for i in range(found.size())) if "shuffle" in f.getName())
+    before = shuffled()
+    assert keys.smallest_keys(spark.range(20_000).select(row)).count() == 12
+    assert shuffled() - before < 20_000 * 12 * 128
