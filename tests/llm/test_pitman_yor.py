@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lakelayers.llm import pitman_yor
@@ -35,16 +36,27 @@ def test_counts_and_base_score_are_exact(spark, corpus):
 def test_probabilities_add_up_and_ways_agree(spark, corpus, monkeypatch):
     docs = spark.createDataFrame([(t,) for t in corpus[:120]], "text string")
     model, seating = pitman_yor.train(docs, "text")
-    known = [bytes(r.word) for r in seating.collect() if r.word != b"\n"]
-    texts = spark.createDataFrame([(i, w.decode()) for i, w in enumerate([*known, b"unheard", b""])], "id long, text string")
+    words = [*sorted({w for t in corpus[:120] for w in t.split()}), "unheard"]
+    pairs = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    texts = spark.createDataFrame(list(enumerate(pairs)), "id long, text string")
     frequent = {r.id: r.score for r in pitman_yor.score(texts, "id", "text", model, seating).collect()}
     monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", 2)
+    monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", 2)
     joined = {r.id: r.score for r in pitman_yor.score(texts, "id", "text", model, seating).collect()}
     assert joined == pytest.approx(frequent, abs=1e-4)
-    # Each text is a word and its end; long words leave the context as it was, so the end's share is known.
-    end = 10 ** frequent[len(known) + 1]
-    first = {w: 10 ** frequent[i] / end for i, w in enumerate([*known, b"unheard"]) if len(w) > 3}
-    assert end + sum(first.values()) <= 1.001
+    # Scores of "a b" over those of "a" are the chances of b after a, but for a factor of each word that leaves
+    # eigenvalues as they are. The largest one is 1 where the chances after every word add up to 1.
+    score = {t: 10 ** frequent[i] for i, t in enumerate(pairs)}
+    after = [[score[""], *(score[w] for w in words)], *([1, *(score[f"{a} {b}"] / score[a] for b in words)] for a in words)]
+    assert max(abs(np.linalg.eigvals(np.array(after)))) == pytest.approx(1, abs=1e-6)
+
+
+def test_word_order_counts(spark):
+    docs = spark.createDataFrame([("river flows north",)] * 20 + [("stone falls south",)] * 20, "text string")
+    model, seating = pitman_yor.train(docs, "text")
+    texts = spark.createDataFrame([(0, "river flows north"), (1, "north flows river"), (2, "river falls north")], "id long, text string")
+    found = {r.id: r.score for r in pitman_yor.score(texts, "id", "text", model, seating).collect()}
+    assert found[0] > found[1] + 2 and found[0] > found[2] + 2
 
 
 def test_empty_corpus(spark):
