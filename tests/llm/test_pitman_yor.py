@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakelayers.llm import pitman_yor
 
@@ -51,6 +52,29 @@ def test_probabilities_add_up_and_ways_agree(spark, corpus, monkeypatch):
     assert max(abs(np.linalg.eigvals(np.array(after)))) == pytest.approx(1, abs=1e-6)
 
 
+@pytest.mark.parametrize("held", [0, 20, 10**6])
+def test_texts_of_the_training_need_no_joins_for_what_occurs_once(spark, held, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(30)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    model, seating = pitman_yor.train(docs.where("id < 40"), "text")
+    scores = lambda *told: {r.id: r[1:] for r in pitman_yor.score(docs, "id", "text", model, seating, *told).collect()}
+    joined = scores()
+    monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", held)
+    monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", held)
+    sent, stored = [], pitman_yor.kept
+    monkeypatch.setattr(pitman_yor, "kept", lambda rows: sent.append(stored(rows)) or sent[-1])
+    found = scores(F.col("id") < 40)
+    assert all(found[i] == pytest.approx(joined[i]) for i in range(60))
+    # Only words and pairs that occur more often can be left to joins.
+    words = [[*t.split(), "\n"] for t in texts[:40]]
+    often = Counter(w for t in words for w in t)
+    pairs = Counter(p for t in words for p in zip(["\n", *t], t))
+    several = sum(max(often[a], often[b], pairs[a, b]) > 1 for t in words for a, b in zip(["\n", *t], t))
+    asked = sent[0].where("key IS NOT NULL").join(sent[0].where("id < 40").select("row no"), "row no").count()
+    assert asked <= (several if held < 10**6 else 0) < sum(map(len, words)) or asked == 0
+
+
 def test_word_order_counts(spark):
     docs = spark.createDataFrame([("river flows north",)] * 20 + [("stone falls south",)] * 20, "text string")
     model, seating = pitman_yor.train(docs, "text")
